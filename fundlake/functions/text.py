@@ -36,7 +36,8 @@ def is_ascii_digits(col: Column | str) -> Column:
 def normalize_code(col: Column | str) -> Column:
     """Canonical scheme code: ``2000123.0`` becomes ``2000123``; others stay as given."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _ZERO_FRACTION_CODE, "$1")
+    # Only codes with a dot can carry a zero fraction; the rest skip the regex.
+    return F.when(F.instr(c, ".") > 0, F.regexp_replace(c, _ZERO_FRACTION_CODE, "$1")).otherwise(c)
 
 
 def master_code(col: Column | str) -> Column:

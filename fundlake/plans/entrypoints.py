@@ -53,9 +53,9 @@ def run_date_of(spark: SparkSession, root: str) -> dt.date:
     return _t(spark, root, "nav_feed_lines").agg(F.max("feed_date")).first()[0]
 
 
-def _day_feed(spark: SparkSession, root: str) -> DataFrame:
+def _day_feed(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     lines = _t(spark, root, "nav_feed_lines")
-    return scan_feed(snapshot(lines, run_date_of(spark, root)))
+    return scan_feed(snapshot(lines, run_date or run_date_of(spark, root)))
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +88,11 @@ def _run_ts(spark: SparkSession, root: str) -> dt.datetime:
 
 
 def _routes(spark: SparkSession, root: str) -> DataFrame:
-    feed = _day_feed(spark, root)
+    run_date = run_date_of(spark, root)
+    feed = _day_feed(spark, root, run_date)
     filled = U.master_fill_codes(_master(spark, root), U.isin_code_map(feed))
     clean = _clean(spark, root)
-    return H.update_route(H.tracked_codes(filled), H.last_dates(clean), U.latest_quotes(feed),
-                          run_date_of(spark, root))
+    return H.update_route(H.tracked_codes(filled), H.last_dates(clean), U.latest_quotes(feed), run_date)
 
 
 # --- sources -----------------------------------------------------------------

@@ -38,7 +38,7 @@ from fundlake.operators.universe import (
     registry_unmatched,
 )
 from fundlake.session import path_exists
-from fundlake.sinks import write_history, write_master, write_report, write_table
+from fundlake.sinks import read_archive, write_history, write_master, write_report, write_table
 from fundlake.sources import feed_scan, history_scan, master_scan, payload_scan, report_scan, snapshot
 
 
@@ -76,35 +76,41 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
                  lookback_days: int = H.LOOKBACK_DAYS, window_days: int = H.WINDOW_DAYS) -> DailyUpdate:
     """Fill master codes, bring tracked histories up to ``run_date`` and compute the report.
 
-    Writes under ``out``: ``master`` (CSV), ``history_changes`` (the changed
-    schemes' histories sorted by code and date, plus per-scheme CSV export),
-    ``missing_windows`` (requests with no landed payload), ``routes`` and the
-    report (``report/latest`` CSV and ``report/archive`` by run date; skipped
-    when empty).
+    Writes under ``out``: ``master`` (CSV), ``routes``, ``changes``,
+    ``history_changes`` (the changed schemes' histories sorted by code and
+    date), ``missing_windows`` (requests with no
+    landed payload) and the report (``report/latest`` CSV and
+    ``report/archive`` by run date; skipped when empty). The clean history
+    feeds three outputs, so it is persisted for the run.
     """
     spark = lines.sparkSession
-    feed = feed_scan(snapshot(lines, run_date))
+    feed = feed_scan(snapshot(lines, run_date)).persist()
     master = master_scan(master_raw)
-    filled = master_fill_codes(master, isin_code_map(feed))
+    filled = master_fill_codes(master, isin_code_map(feed)).checkpoint(eager=True)
     write_master(filled, f"{out}/master")
-    filled = filled.checkpoint(eager=True)
 
-    clean = clean_history(nav_history)
-    quotes = latest_quotes(feed)
-    landed = landed_records(payloads)
-    routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap, lookback_days)
-    routes = write_table(routes, f"{out}/routes")
-    changes = write_table(H.day_changes(routes, quotes, landed), f"{out}/changes")
-    history = H.overlay(clean, changes)
-
-    write_history(changed_schemes(history, changes), f"{out}/history_changes", f"{out}/history_changes_csv")
-    missing = write_table(H.missing_payload_windows(H.backfill_windows(routes, window_days), payloads),
-                          f"{out}/missing_windows")
-    report = returns_report(filled, history)
-    write_report(report, f"{out}/report/latest", f"{out}/report/archive", run_date)
-    report_back = spark.read.parquet(f"{out}/report/archive") if path_exists(spark, f"{out}/report/archive") else None
-    if report_back is not None:
-        report = report_back.where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+    clean = clean_history(nav_history).persist()
+    try:
+        quotes = latest_quotes(feed)
+        routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap,
+                                lookback_days)
+        routes = write_table(routes, f"{out}/routes")
+        changes = write_table(H.day_changes(routes, quotes, landed_records(payloads)), f"{out}/changes")
+        history = H.overlay(clean, changes)
+        write_history(changed_schemes(history, changes), f"{out}/history_changes")
+        missing = write_table(H.missing_payload_windows(H.backfill_windows(routes, window_days), payloads),
+                              f"{out}/missing_windows")
+        wrote = write_report(returns_report(filled, history), f"{out}/report/latest", f"{out}/report/archive",
+                             run_date)
+    finally:
+        clean.unpersist()
+        feed.unpersist()
+    if wrote:
+        report = read_archive(spark, f"{out}/report/archive").where(
+            F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+    else:
+        report = spark.createDataFrame([], returns_report(filled, clean).schema)
+    history = H.overlay(clean_history(nav_history), changes)
     return DailyUpdate(filled, history, routes, missing, report)
 
 
@@ -209,10 +215,13 @@ def historical_load(master: DataFrame, clean: DataFrame, registry: DataFrame, ta
     ``nav_table`` (a new location) and ``nav_stats``; returns the new table.
     """
     rows = history_attach_isin(master, clean).select("isin", "nav_date", "nav")
-    validated = nav_validate(rows, registry)
-    table = nav_full_refresh(target, validated, run_ts) if clear else nav_upsert(target, validated, run_ts)
-    write_table(nav_import_stats(validated), f"{out}/nav_stats")
-    return write_table(table, f"{out}/nav_table")
+    validated = nav_validate(rows, registry).persist()
+    try:
+        table = nav_full_refresh(target, validated, run_ts) if clear else nav_upsert(target, validated, run_ts)
+        write_table(nav_import_stats(validated), f"{out}/nav_stats")
+        return write_table(table, f"{out}/nav_table")
+    finally:
+        validated.unpersist()
 
 
 def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame, payloads: DataFrame,

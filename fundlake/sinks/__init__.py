@@ -40,10 +40,10 @@ def write_master(master: DataFrame, path: str) -> bool:
     The new rows are checkpointed before the overwrite, so the old list may be
     the one being read. Returns whether anything was written.
     """
-    if master.isEmpty():
-        return False
     names = dict(zip(["isin", "scheme_code", "scheme_name"], MASTER_CSV_HEADER))
     staged = master.select(*[F.col(c).alias(h) for c, h in names.items()]).checkpoint(eager=True)
+    if staged.isEmpty():
+        return False
     staged.write.mode("overwrite").option("header", True).csv(path)
     return True
 
@@ -54,10 +54,10 @@ def write_report(report: DataFrame, latest_path: str, archive_path: str, run_dat
     Only that partition of the Parquet archive is replaced (dynamic partition
     overwrite). An empty report writes nothing. Returns whether it wrote.
     """
-    if report.isEmpty():
-        return False
     spark = report.sparkSession
     staged = report.select(*REPORT_COLUMNS).checkpoint(eager=True)
+    if staged.isEmpty():
+        return False
     header = [F.col(name).alias(h) for h, name in REPORT_CSV_HEADER]
     staged.select(*header).write.mode("overwrite").option("header", True).csv(latest_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

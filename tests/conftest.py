@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from fundlake.session import build_session
+from fundlake.session import build_session, checkpoint_root
 
 
 def data_dir() -> str:
@@ -19,10 +18,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[4]", 8, app_name="fundlake-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="fundlake-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    checkpoint_root(session)
     yield session
     session.stop()
 
