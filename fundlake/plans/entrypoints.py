@@ -22,13 +22,14 @@ from fundlake.operators import returns as R
 from fundlake.operators import universe as U
 from fundlake.plans import jobs as J
 from fundlake.session import work_dir
-from fundlake.sinks import read_archive, write_history, write_master, write_report
+from fundlake.sinks import export_history_csv, read_archive, write_history, write_master, write_report
 from fundlake.sources import (
     feed_scan as scan_feed,
     history_scan as scan_history,
     latest_run,
     master_scan as scan_master,
     payload_scan as scan_payloads,
+    read_history_csv,
     read_master_csv,
     read_table,
     registry_keys as read_registry_keys,
@@ -286,6 +287,13 @@ def history_sink(spark: SparkSession, root: str) -> DataFrame:
     return H.history_sort(spark.read.parquet(f"{out}/history"))
 
 
+def history_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Clean history exported as per-scheme Date,NAV CSV files and read back by file."""
+    out = work_dir(spark, "history_csv")
+    export_history_csv(_clean(spark, root), f"{out}/csv")
+    return read_history_csv(spark, f"{out}/csv").select("scheme_code", "nav_date", "nav")
+
+
 # --- returns -------------------------------------------------------------
 
 def period_targets(spark: SparkSession, root: str) -> DataFrame:

@@ -27,11 +27,19 @@ def write_history(history: DataFrame, path: str, csv_path: str | None = None) ->
     cols = history.select("scheme_code", "nav_date", "nav")
     cols.orderBy("scheme_code", "nav_date").write.mode("overwrite").parquet(path)
     if csv_path:
-        export = (cols.repartition("scheme_code").sortWithinPartitions("scheme_code", "nav_date")
-                  .select("scheme_code", format_iso_date("nav_date").alias("Date"),
-                          F.col("nav").cast("string").alias("NAV")))
-        (export.write.mode("overwrite").option("header", True)
-         .partitionBy("scheme_code").csv(csv_path))
+        export_history_csv(cols, csv_path)
+
+
+def export_history_csv(history: DataFrame, path: str) -> None:
+    """One ``Date,NAV`` CSV per scheme (folder ``scheme_code=<code>``), ISO dates, date order.
+
+    Each scheme's rows go to one task; a clean scheme holds at most one row
+    per calendar day, so that task stays small however large the table is.
+    """
+    export = (history.repartition("scheme_code").sortWithinPartitions("scheme_code", "nav_date")
+              .select("scheme_code", format_iso_date("nav_date").alias("Date"),
+                      F.col("nav").cast("string").alias("NAV")))
+    export.write.mode("overwrite").option("header", True).partitionBy("scheme_code").csv(path)
 
 
 def write_master(master: DataFrame, path: str) -> bool:

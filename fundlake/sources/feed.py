@@ -14,20 +14,20 @@ from fundlake.functions import is_ascii_digits, isin_or_null, strip_ws
 
 FEED_FIELDS = ["scheme_code", "isin_payout", "isin_reinvest", "scheme_name", "nav_text", "date_text"]
 
-# Feed file names carry their snapshot day as yyyy-MM-dd.
-_FILE_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+# Feed file paths carry their snapshot day as yyyy-MM-dd (the last one in the path counts).
+_FILE_DATE = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read landed snapshot text files into ``(feed_date, line_no, line)``.
 
-    Each file is read whole so that line numbers follow file order; files are
-    spread over tasks, and the snapshot day comes from the file name.
+    Each file is read whole so that line numbers (1-based) follow file order;
+    files are spread over tasks, and the snapshot day comes from the file path.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
-           .select(F.col("value"), F.col("_metadata.file_name").alias("file_name")))
+    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+           .select(F.col("value"), F.col("_metadata.file_path").alias("file_path")))
     lines = raw.select(
-        F.to_date(F.regexp_extract("file_name", _FILE_DATE, 1)).alias("feed_date"),
+        F.to_date(F.regexp_extract("file_path", _FILE_DATE, 1)).alias("feed_date"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
     )
     return lines.select("feed_date", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -29,11 +29,14 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported per-scheme ``Date,NAV`` CSV files into the stored-row layout.
 
     The scheme code comes from the ``scheme_code=<code>`` folder (or a
-    ``<code>.csv`` file name); arrival order follows file position.
+    ``<code>.csv`` file name). NAVs are read as any finite number, since
+    exports may print large or small values in exponent form; rows without a
+    date or a number are dropped.
     """
-    from fundlake.functions import parse_decimal, parse_iso_date
+    from fundlake.functions import finite_or_null, parse_iso_date
 
-    raw = (spark.read.schema(HISTORY_CSV_SCHEMA).option("header", True).csv(path)
+    raw = (spark.read.schema(HISTORY_CSV_SCHEMA).option("header", True)
+           .option("recursiveFileLookup", True).csv(path)
            .select("Date", "NAV", F.col("_metadata.file_path").alias("file_path")))
     code = F.coalesce(
         F.nullif(F.regexp_extract("file_path", r"scheme_code=([^/]+)/", 1), F.lit("")),
@@ -41,6 +44,6 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     return (raw.select(normalize_code(code).alias("scheme_code"),
                        parse_iso_date("Date").alias("nav_date"),
-                       parse_decimal("NAV").alias("nav"),
+                       finite_or_null(F.col("NAV").try_cast("double")).alias("nav"),
                        F.monotonically_increasing_id().alias("row_seq"))
             .where(F.col("nav_date").isNotNull() & F.col("nav").isNotNull()))
