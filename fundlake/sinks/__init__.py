@@ -16,6 +16,9 @@ from fundlake.sources.report import REPORT_COLUMNS, REPORT_CSV_HEADER
 # Rows per JDBC batch (one statement and commit per batch).
 JDBC_BATCH_ROWS = 10000
 
+# CSV writer options that keep values exactly: Spark trims white space on write by default.
+CSV_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_history(history: DataFrame, path: str, csv_path: str | None = None) -> None:
     """Write the clean history sorted by scheme and date, replacing any earlier write.
@@ -39,7 +42,7 @@ def export_history_csv(history: DataFrame, path: str) -> None:
     export = (history.repartition("scheme_code").sortWithinPartitions("scheme_code", "nav_date")
               .select("scheme_code", format_iso_date("nav_date").alias("Date"),
                       F.col("nav").cast("string").alias("NAV")))
-    export.write.mode("overwrite").option("header", True).partitionBy("scheme_code").csv(path)
+    export.write.mode("overwrite").options(**CSV_EXACT).partitionBy("scheme_code").csv(path)
 
 
 def write_master(master: DataFrame, path: str) -> bool:
@@ -52,7 +55,7 @@ def write_master(master: DataFrame, path: str) -> bool:
     staged = master.select(*[F.col(c).alias(h) for c, h in names.items()]).checkpoint(eager=True)
     if staged.isEmpty():
         return False
-    staged.write.mode("overwrite").option("header", True).csv(path)
+    staged.write.mode("overwrite").options(**CSV_EXACT).csv(path)
     return True
 
 
@@ -67,7 +70,7 @@ def write_report(report: DataFrame, latest_path: str, archive_path: str, run_dat
     if staged.isEmpty():
         return False
     header = [F.col(name).alias(h) for h, name in REPORT_CSV_HEADER]
-    staged.select(*header).write.mode("overwrite").option("header", True).csv(latest_path)
+    staged.select(*header).write.mode("overwrite").options(**CSV_EXACT).csv(latest_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -170,12 +170,12 @@ def test_returns_upsert_nulls_replace_values(spark):
 def test_master_sink_keeps_old_list_when_empty(spark):
     out = work_dir(spark, "master-sink-test")
     path = f"{out}/master"
-    first = spark.createDataFrame([("XX0000000001", None, "Alpha, Growth \"A\"")],
+    first = spark.createDataFrame([("XX0000000001", None, "Alpha, Growth \"A\""), ("XX0000000002", "7", "  Beta  ")],
                                   "isin string, scheme_code string, scheme_name string")
     assert write_master(first, path)
     assert not write_master(first.limit(0), path)
-    back = read_master_csv(spark, path).collect()
-    assert [tuple(r) for r in back] == [("XX0000000001", None, "Alpha, Growth \"A\"")]
+    back = sorted(tuple(r) for r in read_master_csv(spark, path).collect())
+    assert back == [("XX0000000001", None, "Alpha, Growth \"A\""), ("XX0000000002", "7", "  Beta  ")]
 
 
 def test_refresh_master_fails_on_empty_registry(spark, lines):
