@@ -113,7 +113,7 @@ def nav_full_refresh(target: DataFrame, validated: DataFrame, run_ts) -> DataFra
     """
     if validated.isEmpty():
         return target.select(*NAV_COLUMNS)
-    return nav_upsert(target.limit(0), validated, run_ts)
+    return nav_upsert(target.where(F.lit(False)), validated, run_ts)
 
 
 def returns_project(report: DataFrame) -> DataFrame:

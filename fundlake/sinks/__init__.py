@@ -42,7 +42,8 @@ def export_history_csv(history: DataFrame, path: str) -> None:
     export = (history.repartition("scheme_code").sortWithinPartitions("scheme_code", "nav_date")
               .select("scheme_code", format_iso_date("nav_date").alias("Date"),
                       F.col("nav").cast("string").alias("NAV")))
-    export.write.mode("overwrite").options(**CSV_EXACT).partitionBy("scheme_code").csv(path)
+    (export.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_EXACT)
+     .partitionBy("scheme_code").csv(path))
 
 
 def write_master(master: DataFrame, path: str) -> bool:
@@ -65,19 +66,14 @@ def write_report(report: DataFrame, latest_path: str, archive_path: str, run_dat
     Only that partition of the Parquet archive is replaced (dynamic partition
     overwrite). An empty report writes nothing. Returns whether it wrote.
     """
-    spark = report.sparkSession
     staged = report.select(*REPORT_COLUMNS).checkpoint(eager=True)
     if staged.isEmpty():
         return False
     header = [F.col(name).alias(h) for h, name in REPORT_CSV_HEADER]
     staged.select(*header).write.mode("overwrite").options(**CSV_EXACT).csv(latest_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (staged.select(F.lit(run_date).cast("date").alias("run_date"), *REPORT_COLUMNS)
-         .write.mode("overwrite").partitionBy("run_date").parquet(archive_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (staged.select(F.lit(run_date).cast("date").alias("run_date"), *REPORT_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(archive_path))
     return True
 
 

@@ -196,3 +196,39 @@ def test_master_scan_codes(spark):
                                ("E", None, "v"), ("F", "2000124", "u")], "isin string, scheme_code string, scheme_name string")
     got = dict((r["isin"], r["scheme_code"]) for r in master_scan(m).collect())
     assert got == {"A": "2000123", "B": None, "C": None, "D": None, "E": None, "F": "2000124"}
+
+
+def test_history_export_replaces_earlier_write(spark):
+    from fundlake.sinks import export_history_csv
+    from fundlake.sources import read_history_csv
+
+    path = f"{work_dir(spark, 'export-test')}/csv"
+    first = spark.createDataFrame([("1", D(2025, 1, 1), 1.5), ("2", D(2025, 1, 1), 2.5)],
+                                  "scheme_code string, nav_date date, nav double")
+    export_history_csv(first, path)
+    second = spark.createDataFrame([("2", D(2025, 1, 2), 3.25), ("2", D(2025, 1, 3), 12345678.125)],
+                                   "scheme_code string, nav_date date, nav double")
+    export_history_csv(second, path)
+    back = sorted(tuple(r) for r in read_history_csv(spark, path).select("scheme_code", "nav_date", "nav").collect())
+    assert back == [("2", D(2025, 1, 2), 3.25), ("2", D(2025, 1, 3), 12345678.125)]
+
+
+def test_report_archive_replaces_only_its_run(spark):
+    from fundlake.sinks import read_archive, write_report
+    from fundlake.sources.report import REPORT_COLUMNS
+
+    out = work_dir(spark, "archive-test")
+    schema = ", ".join(f"{c} {'date' if c == 'nav_date' else 'string' if c in ('isin', 'scheme_name', 'scheme_code') else 'double'}"
+                       for c in REPORT_COLUMNS)
+
+    def report(code, n):
+        row = {c: None for c in REPORT_COLUMNS}
+        row.update(nav_date=D(2025, 1, 1), nav=1.0, isin="XX" + code, scheme_name="n", scheme_code=code)
+        return spark.createDataFrame([tuple(row[c] for c in REPORT_COLUMNS)] * n, schema)
+
+    assert write_report(report("1", 2), f"{out}/latest", f"{out}/archive", D(2025, 1, 1))
+    assert write_report(report("2", 3), f"{out}/latest", f"{out}/archive", D(2025, 1, 2))
+    assert write_report(report("3", 1), f"{out}/latest", f"{out}/archive", D(2025, 1, 2))
+    assert not write_report(report("4", 1).where(F.lit(False)), f"{out}/latest", f"{out}/archive", D(2025, 1, 3))
+    got = sorted((r["run_date"], r["scheme_code"]) for r in read_archive(spark, f"{out}/archive").collect())
+    assert got == [(D(2025, 1, 1), "1"), (D(2025, 1, 1), "1"), (D(2025, 1, 2), "3")]
