@@ -24,9 +24,17 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so that line numbers (1-based) follow file order;
     files are spread over tasks, and the snapshot day comes from the file path.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-           .select(F.col("value"), F.col("_metadata.file_path").alias("file_path")))
-    lines = raw.select(
+    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    return text_files_to_lines(raw)
+
+
+def text_files_to_lines(raw: DataFrame) -> DataFrame:
+    """Whole-file text rows (``value``) to one row per line with the file's day.
+
+    Works on batch and streaming text sources alike.
+    """
+    files = raw.select(F.col("value"), F.col("_metadata.file_path").alias("file_path"))
+    lines = files.select(
         F.to_date(F.regexp_extract("file_path", _FILE_DATE, 1)).alias("feed_date"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
     )

@@ -18,6 +18,7 @@ from fundlake.operators.common import latest_by
 from fundlake.operators.universe import latest_quotes, valid_quotes
 from fundlake.session import path_exists
 from fundlake.sources import feed_scan, payload_scan, snapshot
+from fundlake.sources.feed import text_files_to_lines
 
 FEED_LINES_SCHEMA = T.StructType([
     T.StructField("feed_date", T.DateType()),
@@ -43,6 +44,20 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
             .parquet(path))
 
 
+def feed_lines_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Arriving snapshots as ``(feed_date, line_no, line)``, one file per micro-batch.
+
+    ``fmt="parquet"``: files in the feed-lines layout. ``fmt="text"``: the raw
+    daily text files, each read whole (line numbers follow file order, the day
+    comes from the file path).
+    """
+    if fmt == "text":
+        raw = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1)
+               .option("latestFirst", False).text(path))
+        return text_files_to_lines(raw)
+    return _file_stream(spark, path, FEED_LINES_SCHEMA)
+
+
 def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -52,7 +67,7 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out: str, checkpoint: str,
-                       max_gap: int = H.MAX_GAP_DAYS) -> DataFrame:
+                       max_gap: int = H.MAX_GAP_DAYS, fmt: str = "parquet") -> DataFrame:
     """Append each arriving snapshot's fresh quotes to the stored histories.
 
     One snapshot file per micro-batch, oldest first. The only state is each
@@ -79,10 +94,11 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
         if path_exists(spark, f"{state_path(batch_id)}/_SUCCESS"):
             return
         state = previous_state(batch_id)
+        batch = batch.persist()
         feed = feed_scan(batch)
         days = [r["feed_date"] for r in batch.select("feed_date").distinct().orderBy("feed_date").collect()]
         appended_parts, backfill_parts = [], []
-        for day in days:
+        for i, day in enumerate(days):
             quotes = latest_quotes(snapshot(feed, day))
             appended = H.appendable_quotes(state, quotes, max_gap)
             gap = F.datediff("quote_date", "last_date")
@@ -93,7 +109,8 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
                      .groupBy("scheme_code").agg(F.max("last_date").alias("last_date")))
             appended_parts.append(appended)
             backfill_parts.append(far)
-            state = state.checkpoint(eager=True)
+            if i < len(days) - 1:
+                state = state.checkpoint(eager=True)
         for name, parts in (("appended", appended_parts), ("backfill", backfill_parts)):
             if parts:
                 frame = parts[0]
@@ -101,15 +118,17 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
                     frame = frame.unionByName(p)
                 frame.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
         state.write.mode("overwrite").parquet(state_path(batch_id))
+        batch.unpersist()
 
-    _run_available(_file_stream(spark, feed_dir, FEED_LINES_SCHEMA), apply, checkpoint)
+    _run_available(feed_lines_stream(spark, feed_dir, fmt), apply, checkpoint)
     history = clean.select(*H.KEY, "nav")
     if path_exists(spark, f"{out}/appended"):
         history = history.unionByName(spark.read.parquet(f"{out}/appended").select(*H.KEY, "nav"))
     return history
 
 
-def stream_latest_quotes(spark: SparkSession, feed_dir: str, out: str, checkpoint: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
+                         fmt: str = "parquet") -> DataFrame:
     """Keep each scheme's most recent valid quote current as snapshots arrive.
 
     A streaming aggregation keyed by scheme keeps, in the state store, the
@@ -117,8 +136,7 @@ def stream_latest_quotes(spark: SparkSession, feed_dir: str, out: str, checkpoin
     emits only the schemes it changed (update mode) into ``updates/batch_id=N``.
     Returns the current quote per scheme.
     """
-    lines = _file_stream(spark, feed_dir, FEED_LINES_SCHEMA)
-    valid = valid_quotes(feed_scan(lines))
+    valid = valid_quotes(feed_scan(feed_lines_stream(spark, feed_dir, fmt)))
     winner = F.max_by(F.struct("feed_date", "line_no", "quote_date", "nav"), F.struct("feed_date", "line_no"))
     current = valid.groupBy("scheme_code").agg(winner.alias("w")).select("scheme_code", "w.*")
 
