@@ -20,6 +20,26 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per input split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict:
+    """Shuffle and split sizes for a run reading ``input_bytes`` on ``cores`` cores.
+
+    Starts with enough shuffle partitions that each holds about 256 MB of the
+    input (at least two waves of tasks), and lets adaptive execution coalesce
+    small ones and split skewed ones at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "fundlake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""
