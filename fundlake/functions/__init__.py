@@ -7,6 +7,7 @@ from fundlake.functions.dates import (
     parse_feed_date,
     parse_iso_date,
     previous_year_end,
+    wall_clock,
 )
 from fundlake.functions.numbers import (
     DAYS_PER_YEAR,
@@ -34,5 +35,5 @@ __all__ = [
     "days_between", "finite_or_null", "format_iso_date", "growth", "is_ascii_digits",
     "is_blank_isin", "is_plain_decimal", "isin_or_null", "master_code", "months_back",
     "nan_to_null", "normalize_code", "parse_decimal", "parse_feed_date", "parse_iso_date",
-    "previous_year_end", "strip_ws",
+    "previous_year_end", "strip_ws", "wall_clock",
 ]

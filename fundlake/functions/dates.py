@@ -45,3 +45,9 @@ def previous_year_end(col: Column | str) -> Column:
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     return F.datediff(_c(later), _c(earlier))
+
+
+def wall_clock(ts) -> Column:
+    """A naive timestamp literal (``TIMESTAMP_NTZ``), independent of the session time zone."""
+    text = ts.isoformat(sep=" ") if hasattr(ts, "isoformat") else str(ts)
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions import is_blank_isin, nan_to_null, strip_ws
+from fundlake.functions import is_blank_isin, nan_to_null, strip_ws, wall_clock
 
 # Minimum length of a plausible ISIN in price imports.
 MIN_ISIN_LENGTH = 8
@@ -95,7 +95,7 @@ def nav_upsert(target: DataFrame, validated: DataFrame, run_ts) -> DataFrame:
     other rows stay as they are.
     """
     inc = accepted_prices(validated)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     t = target.select(*NAV_COLUMNS)
     updated = t.join(inc, ["isin", "nav_date"], "left").select(
         "isin", "nav_date", F.coalesce("_new", "nav").alias("nav"), "created_at", "updated_at")
@@ -150,7 +150,7 @@ def returns_upsert(target: DataFrame, filtered: DataFrame, run_ts) -> DataFrame:
     with both times ``run_ts``.
     """
     inc = _one_per_isin(filtered)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     t = target.select(*RETURNS_COLUMNS)
     incoming = inc.select("isin", F.lit(True).alias("_in"), *[F.col(m).alias(f"_n_{m}") for m in RETURN_METRICS])
     j = t.join(incoming, "isin", "left")
