@@ -195,9 +195,14 @@ def backfill_windows(routes: DataFrame, window_days: int = WINDOW_DAYS) -> DataF
 
 
 def missing_payload_windows(windows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Windows that no landed response with a body overlaps (same code)."""
+    """Windows that no landed response with a body overlaps (same code).
+
+    Repeated requests of the same window collapse (map-side) before the join,
+    so a scheme that is fetched again and again does not pile up in one task.
+    """
     got = payloads.where(F.col("body").isNotNull()).select(
-        F.col("scheme_code").alias("_code"), F.col("from_date").alias("_pf"), F.col("to_date").alias("_pt"))
+        F.col("scheme_code").alias("_code"), F.col("from_date").alias("_pf"), F.col("to_date").alias("_pt")
+    ).distinct()
     cond = ((windows["scheme_code"] == got["_code"]) & (got["_pf"] <= windows["to_date"])
             & (got["_pt"] >= windows["from_date"]))
     return windows.join(got, cond, "left_anti")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for the naive timestamps, adaptive
 # execution for runtime broadcast conversion, partition coalescing and skew splits.
@@ -86,16 +86,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back, cutting the lineage.
-
-    Used between iterative steps so that a lost executor recomputes from the
-    written table instead of the whole chain.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
