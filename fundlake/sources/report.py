@@ -55,12 +55,12 @@ def report_scan(runs: DataFrame, run_date=None) -> DataFrame:
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report CSV by header name; column order may vary."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
+    cols = {}
     for header, name in REPORT_CSV_HEADER:
         src = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
         if name == "nav_date":
             src = F.try_to_date(src, "yyyy-MM-dd")
         elif name in ("nav",) or name in METRIC_COLUMNS:
             src = src.try_cast("double")
-        cols.append(src.alias(name))
-    return raw.select(*cols)
+        cols[name] = src.alias(name)
+    return raw.select(*[cols[name] for name in REPORT_COLUMNS])

@@ -148,3 +148,20 @@ def test_daily_publish_counts_and_rerun(spark, tables):
     assert counts["total_returns_rows"] == ret_stats["total_rows_processed"]
     assert counts["returns_inserted"] == ret_stats["returns_inserted"]
     assert counts["returns_updated"] == ret_stats["returns_updated"]
+
+
+def test_report_csv_round_trip(spark, tables):
+    from fundlake.sinks import write_report
+    from fundlake.sources import read_report_csv
+    from fundlake.sources.report import REPORT_COLUMNS
+
+    report = ep.returns_report(spark, tables)
+    out = work_dir(spark, "report-csv")
+    assert write_report(report, f"{out}/latest", f"{out}/archive", ep.run_date_of(spark, tables))
+    back = read_report_csv(spark, f"{out}/latest")
+    assert back.columns == REPORT_COLUMNS
+    got, want = _rows(back, REPORT_COLUMNS), _rows(report, REPORT_COLUMNS)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        for x, y in zip(a, b):
+            assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-15)
