@@ -8,9 +8,8 @@ however old. Absolute return is ``N / P - 1`` and the annualised form is
 All fixed periods are answered by one ``groupBy(scheme_code)``: every period
 adds a conditional ``max`` / ``max_by`` over the rows on or before its target,
 so no row is multiplied and no inequality join is planned. Arbitrary targets
-(rolling and month-end lookups) use :func:`asof_backward`, which sorts targets
-behind observations inside each scheme and carries the last observation
-forward.
+(rolling and month-end lookups) sort targets behind observations inside each
+scheme and carry the last observation forward (:func:`asof_backward`).
 """
 
 from __future__ import annotations
@@ -212,13 +211,27 @@ def asof_backward(targets: DataFrame, observations: DataFrame, key: str, target_
 
 
 def rolling_returns_1y(clean: DataFrame) -> DataFrame:
-    """One-year trailing return as of every stored date (rows with an anchor only)."""
-    targets = clean.select("scheme_code", F.col("nav_date").alias("as_of"), F.col("nav").alias("cur_nav"),
-                           months_back("nav_date", 12).alias("target"))
-    a = asof_backward(targets, clean, "scheme_code", "target", ["as_of", "cur_nav"])
-    return a.where(F.col("anchor_date").isNotNull()).select(
-        "scheme_code", F.col("as_of").alias("nav_date"), "anchor_date",
-        growth(F.col("cur_nav"), F.col("anchor_nav")).alias("abs_1y"))
+    """One-year trailing return as of every stored date (rows with an anchor only).
+
+    Each stored row emits itself as an observation and its one-year target in
+    one pass (``explode``), so the history is read and shuffled once; inside
+    each scheme the target picks up the last observation on or before it.
+    """
+    obs = F.struct(F.col("nav_date").alias("d"), F.col("nav").alias("v"))
+    both = F.array(
+        F.struct(F.col("nav_date").alias("t"), F.lit(0).alias("kind"), obs.alias("obs"),
+                 F.lit(None).cast("date").alias("as_of"), F.lit(None).cast("double").alias("cur")),
+        F.struct(months_back("nav_date", 12).alias("t"), F.lit(1).alias("kind"),
+                 F.lit(None).cast("struct<d:date,v:double>").alias("obs"),
+                 F.col("nav_date").alias("as_of"), F.col("nav").alias("cur")),
+    )
+    rows = clean.select("scheme_code", F.inline(both))
+    w = (Window.partitionBy("scheme_code").orderBy("t", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    anchored = rows.select("scheme_code", "kind", "as_of", "cur", F.last("obs", ignorenulls=True).over(w).alias("a"))
+    return anchored.where((F.col("kind") == 1) & F.col("a").isNotNull()).select(
+        "scheme_code", F.col("as_of").alias("nav_date"), F.col("a.d").alias("anchor_date"),
+        growth(F.col("cur"), F.col("a.v")).alias("abs_1y"))
 
 
 def month_end_nav(clean: DataFrame) -> DataFrame:
