@@ -3,7 +3,7 @@
 The tables live in files, where nothing enforces the rules, so each check lists
 violations instead: per-row rules become an array of rule names that is
 exploded and counted, key rules are a ``groupBy(key).count() > 1`` and
-reference rules an anti-join against the registry. Every count is an
+foreign-key rules an anti-join against the registry. Every count is an
 aggregate with map-side combining.
 """
 
