@@ -72,10 +72,10 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
 
     One snapshot file per micro-batch, oldest first. The only state is each
     scheme's last stored date (``state/batch_id=N``): a quote 1..max_gap days
-    after it is appended (``appended/batch_id=N``) and advances it; codes
-    whose gap exceeds ``max_gap`` are listed for backfill
-    (``backfill/batch_id=N``). Late, repeated and unknown-code quotes are
-    ignored. Returns the history after every available snapshot.
+    after it is appended and advances it; a quote further ahead is listed for
+    backfill. Both go to ``changes/batch_id=N`` (column ``kind``). Late,
+    repeated and unknown-code quotes are ignored. Returns the history after
+    every available snapshot.
     """
     base_state = f"{out}/base_state"
     if not path_exists(spark, f"{base_state}/_SUCCESS"):
@@ -97,33 +97,30 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
         batch = batch.persist()
         feed = feed_scan(batch)
         days = [r["feed_date"] for r in batch.select("feed_date").distinct().orderBy("feed_date").collect()]
-        appended_parts, backfill_parts = [], []
-        for i, day in enumerate(days):
-            quotes = latest_quotes(snapshot(feed, day))
-            appended = H.appendable_quotes(state, quotes, max_gap)
+        parts = []
+        for day in days:
             gap = F.datediff("quote_date", "last_date")
-            far = (quotes.join(state, "scheme_code").where(gap > max_gap)
-                   .select("scheme_code", "last_date", "quote_date", gap.cast("int").alias("gap"),
-                           F.lit(day).cast("date").alias("feed_date")))
-            state = (state.unionByName(appended.select("scheme_code", F.col("nav_date").alias("last_date")))
-                     .groupBy("scheme_code").agg(F.max("last_date").alias("last_date")))
-            appended_parts.append(appended)
-            backfill_parts.append(far)
-            if i < len(days) - 1:
-                state = state.checkpoint(eager=True)
-        for name, parts in (("appended", appended_parts), ("backfill", backfill_parts)):
-            if parts:
-                frame = parts[0]
-                for p in parts[1:]:
-                    frame = frame.unionByName(p)
-                frame.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            rows = (latest_quotes(snapshot(feed, day)).join(state, "scheme_code").where(gap >= 1)
+                    .select("scheme_code", F.col("quote_date").alias("nav_date"), "nav", "last_date",
+                            gap.cast("int").alias("gap"), F.lit(day).cast("date").alias("feed_date"),
+                            F.when(gap <= max_gap, "append").otherwise("backfill").alias("kind")))
+            rows = rows.checkpoint(eager=True) if len(days) > 1 else rows
+            appended = rows.where(F.col("kind") == "append").select("scheme_code", F.col("nav_date").alias("last_date"))
+            state = state.unionByName(appended).groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
+            parts.append(rows)
+        if parts:
+            frame = parts[0]
+            for p in parts[1:]:
+                frame = frame.unionByName(p)
+            frame.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
         state.write.mode("overwrite").parquet(state_path(batch_id))
         batch.unpersist()
 
     _run_available(feed_lines_stream(spark, feed_dir, fmt), apply, checkpoint)
     history = clean.select(*H.KEY, "nav")
-    if path_exists(spark, f"{out}/appended"):
-        history = history.unionByName(spark.read.parquet(f"{out}/appended").select(*H.KEY, "nav"))
+    if path_exists(spark, f"{out}/changes"):
+        appended = spark.read.parquet(f"{out}/changes").where(F.col("kind") == "append")
+        history = history.unionByName(appended.select(*H.KEY, "nav"))
     return history
 
 
