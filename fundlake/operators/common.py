@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.session import checkpoint_root
+from fundlake.session import stage
 
 # monotonically_increasing_id keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -48,11 +48,9 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "pos"
     offset. The sorted data is checkpointed once so both passes see the same
     rows in the same partitions.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = stage(df.orderBy(*order)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

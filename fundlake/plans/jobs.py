@@ -37,7 +37,7 @@ from fundlake.operators.universe import (
     refresh_master as rebuild_master,
     registry_unmatched,
 )
-from fundlake.session import path_exists
+from fundlake.session import path_exists, stage
 from fundlake.sinks import read_archive, write_history, write_master, write_report, write_table
 from fundlake.sources import feed_scan, history_scan, master_scan, payload_scan, report_scan, snapshot
 
@@ -86,7 +86,7 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     spark = lines.sparkSession
     feed = feed_scan(snapshot(lines, run_date)).persist()
     master = master_scan(master_raw)
-    filled = master_fill_codes(master, isin_code_map(feed)).checkpoint(eager=True)
+    filled = stage(master_fill_codes(master, isin_code_map(feed)))
     write_master(filled, f"{out}/master")
 
     clean = clean_history(nav_history).persist()
@@ -233,7 +233,7 @@ def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataF
     counts under ``out``; returns the price table.
     """
     feed = feed_scan(snapshot(lines, run_date))
-    filled = master_fill_codes(master_scan(master_raw), isin_code_map(feed)).checkpoint(eager=True)
+    filled = stage(master_fill_codes(master_scan(master_raw), isin_code_map(feed)))
     clean = clean_history(nav_history)
     quotes = latest_quotes(feed)
     routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date)
@@ -253,7 +253,7 @@ def refresh_master(lines: DataFrame, registry: DataFrame, run_date: dt.date, out
     """
     if registry.select("isin").isEmpty():
         raise ValueError("the fund registry is empty; refusing to rebuild the master list")
-    refreshed = rebuild_master(snapshot(lines, run_date), registry).checkpoint(eager=True)
+    refreshed = stage(rebuild_master(snapshot(lines, run_date), registry))
     write_master(refreshed.select("isin", "scheme_code", "scheme_name"), f"{out}/master")
     write_table(registry_unmatched(registry, refreshed), f"{out}/unmatched")
     return refreshed

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions import format_iso_date
+from fundlake.session import stage
 from fundlake.sources.master import MASTER_CSV_HEADER
 from fundlake.sources.report import REPORT_COLUMNS, REPORT_CSV_HEADER
 
@@ -53,7 +54,7 @@ def write_master(master: DataFrame, path: str) -> bool:
     the one being read. Returns whether anything was written.
     """
     names = dict(zip(["isin", "scheme_code", "scheme_name"], MASTER_CSV_HEADER))
-    staged = master.select(*[F.col(c).alias(h) for c, h in names.items()]).checkpoint(eager=True)
+    staged = stage(master.select(*[F.col(c).alias(h) for c, h in names.items()]))
     if staged.isEmpty():
         return False
     staged.write.mode("overwrite").options(**CSV_EXACT).csv(path)
@@ -66,7 +67,7 @@ def write_report(report: DataFrame, latest_path: str, archive_path: str, run_dat
     Only that partition of the Parquet archive is replaced (dynamic partition
     overwrite). An empty report writes nothing. Returns whether it wrote.
     """
-    staged = report.select(*REPORT_COLUMNS).checkpoint(eager=True)
+    staged = stage(report.select(*REPORT_COLUMNS))
     if staged.isEmpty():
         return False
     header = [F.col(name).alias(h) for h, name in REPORT_CSV_HEADER]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from fundlake.operators import history as H
 from fundlake.operators.common import latest_by
 from fundlake.operators.universe import latest_quotes, valid_quotes
-from fundlake.session import path_exists
+from fundlake.session import path_exists, stage
 from fundlake.sources import feed_scan, payload_scan, snapshot
 from fundlake.sources.feed import text_files_to_lines
 
@@ -104,7 +104,7 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
                     .select("scheme_code", F.col("quote_date").alias("nav_date"), "nav", "last_date",
                             gap.cast("int").alias("gap"), F.lit(day).cast("date").alias("feed_date"),
                             F.when(gap <= max_gap, "append").otherwise("backfill").alias("kind")))
-            rows = rows.checkpoint(eager=True) if len(days) > 1 else rows
+            rows = stage(rows) if len(days) > 1 else rows
             appended = rows.where(F.col("kind") == "append").select("scheme_code", F.col("nav_date").alias("last_date"))
             state = state.unionByName(appended).groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
             parts.append(rows)
