@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.exact_dedup import exact_duplicates
+from fundlake.llm.near_dedup import near_duplicates
 from fundlake.llm.sharding import assign_shards
 
 
@@ -23,3 +24,8 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = assign_shards(_table(spark, folder, "documents"), shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of near-duplicates that it belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"))
