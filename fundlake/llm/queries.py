@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.exact_dedup import exact_duplicates
+from fundlake.llm.lm_scoring import language_model_scores
+from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_dedup import near_duplicates
+from fundlake.llm.quality_rules import quality_verdicts
 from fundlake.llm.sharding import assign_shards
 
 
@@ -29,3 +32,19 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of near-duplicates that it belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mix_sources(_table(spark, folder, "documents")).drop("_row")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    verdicts = quality_verdicts(_table(spark, folder, "documents"))
+    return verdicts.select("doc.doc_id", *verdicts.columns[1:])
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a word-count model and a context-tree model."""
+    return language_model_scores(_table(spark, folder, "documents"))
