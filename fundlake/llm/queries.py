@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.llm import quality_classifier
 from fundlake.llm.exact_dedup import exact_duplicates
 from fundlake.llm.lm_scoring import language_model_scores
 from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_dedup import near_duplicates
 from fundlake.llm.quality_rules import quality_verdicts
 from fundlake.llm.sharding import assign_shards
+from fundlake.llm.token_files import packed_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +52,16 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a word-count model and a context-tree model."""
     return language_model_scores(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality under a network learned from the labelled ones."""
+    return quality_classifier.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in packed token files, as read back from them."""
+    return packed_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+sentence_pieces = page_archives = None
