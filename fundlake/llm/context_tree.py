@@ -119,8 +119,8 @@ class ContextTree:
             total += np.log10(np.where(following >> (BITS - 1 - bit) & 1, one, 1 - one))
         return total
 
-    def score_words(self, words: pa.Array) -> np.ndarray:
-        """Log10 probability of each word (binary) with the space after it."""
-        contexts, following, word = byte_contexts(words)
-        grams, which = np.unique(contexts << 8 | following, return_inverse=True)
-        return np.bincount(word, self.log10(grams >> 8, grams & 0xFF)[which], len(words))
+
+def score_words(trees: list[ContextTree], contexts: np.ndarray, following: np.ndarray, word: np.ndarray, n: int) -> list[np.ndarray]:
+    """Log10 probability of ``n`` words with the space after them, by tree, from their ``byte_contexts``."""
+    grams, which = np.unique(contexts << 8 | following, return_inverse=True)
+    return [np.bincount(word, tree.log10(grams >> 8, grams & 0xFF)[which], n) for tree in trees]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import saved
-from fundlake.llm.context_tree import BITS, DEPTH, ContextTree, byte_contexts, mask
+from fundlake.llm.context_tree import BITS, DEPTH, ContextTree, byte_contexts, mask, score_words
 from fundlake.llm.words import slices, split_words
 
 END = b"\n"
@@ -81,12 +81,25 @@ def train_trees(counts: DataFrame, trees: int) -> list[ContextTree]:
     return [ContextTree(depth[at], name[at], n[at] - ones[at], ones[at]) for at in (tree == k for k in range(trees))]
 
 
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches, in which words share more of their contexts."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _score_words(model):
     """Log10 probability of each distinct word under every tree."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.stack([tree.score_words(batch["_word"]) for tree in model.value], axis=1).astype(np.float32)
+        for batch in _joined(batches):
+            contexts = byte_contexts(batch["_word"])
+            scores = np.stack(score_words(model.value, *contexts, len(batch)), axis=1).astype(np.float32)
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * scores.shape[1], scores.ravel())
             yield pa.RecordBatch.from_arrays([batch["_word"], batch["_c"], lists], ["_word", "_c", "_scores"])
 

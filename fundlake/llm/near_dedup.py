@@ -152,7 +152,7 @@ def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     for turn in range(CENTRE_ROUNDS):
         entries = _labelled(entries, links)
         centres = saved(entries.groupBy("_key").agg(
-            F.min_by(F.struct("_node", "_n", "_component"), F.xxhash64("_node", F.lit(turn))).alias("_c")).select("_key", "_c.*"), "centres")
+            F.max_by(F.struct("_node", "_n", "_component"), F.struct("_company", "_node") if turn == 0 else F.xxhash64("_node")).alias("_c")).select("_key", "_c.*"), "centres")
         pairs = _open_pairs(entries, centres).groupBy("_of", "a", "b").count()
         pairs = pairs.groupBy("_of").agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("_p"))
         pairs = saved(pairs.select("_p.*").distinct(), "pairs")
@@ -182,12 +182,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = sketches.filter("_node IS NOT NULL").groupBy("_node").agg(
         F.min("_row").alias("_row"), F.first("n_shingles").alias("_n"), F.first("_keys").alias("_keys"))
     keyed = saved(nodes.select("_node", "_row", "_n", F.explode("_keys").alias("_key")), "keys")
-    shared = saved(keyed.groupBy("_key").count().filter("count > 1").select("_key"), "shared-keys")
-    entries = saved(keyed.join(shared, "_key", "left_semi"), "entries")
+    shared = saved(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_crowd")).filter("_crowd > 1"), "shared-keys")
+    entries = saved(keyed.join(shared, "_key"), "entries")
+    # The text that many others are copies of shares most keys with them, so it makes the best centre.
+    company = entries.groupBy("_node").agg(F.sum("_crowd").alias("_company"))
 
     texts = rows.join(entries.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"])
     sets = saved(texts.select("text").mapInArrow(_full_sets, "_node bigint, _shingles array<bigint>"), "shingle-sets")
-    labels = components(_links(entries.select("_key", "_node", "_n"), sets))
+    labels = components(_links(saved(entries.select("_key", "_node", "_n").join(company, "_node"), "entries"), sets))
 
     grouped = saved(sketches.select("doc_id", "n_shingles", "_node").join(labels, "_node", "left").withColumn(
         "_component", F.coalesce("_component", "_node")), "grouped")
