@@ -9,8 +9,9 @@ and every pair within that distance shares one. At the threshold of 0.75 a pair
 key once in 45,000 cases.
 
 Pairs are never listed within a group of copies. Documents that share a key are compared
-with one centre of that key, on their full shingle sets; what links up becomes one
-component, and later rounds only compare documents whose components still differ.
+with one centre of that key, on their full shingle sets, and what links up becomes one
+component. Where a key still holds several components, a pair can only link if it shares one
+of the rarest shingles of both sets (prefix and position filter), so only such pairs follow.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from fundlake.llm.words import LOWER, mix, text_bytes, windows, word_hashes
 
 SHINGLE = 5
 CHUNKS, CHUNK, BITS = 8, 4, 16
-# Rounds that compare each document with a single centre before all open pairs are compared.
+# Rounds that compare each document with a single centre before the other open pairs are looked for.
 CENTRE_ROUNDS = 2
 
 _SEEDS = np.random.default_rng(2).integers(0, 1 << 64, (2, CHUNKS * CHUNK, 1), np.uint64)
@@ -146,6 +147,30 @@ def _open_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     ).select(F.least("_node", "b").alias("a"), F.greatest("_node", "b").alias("b"), F.col("_node").alias("_of"))
 
 
+def _rare_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of nodes whose components differ and whose sets may reach the threshold.
+
+    Order each set from its rarest shingle to its most common one. At a similarity of 0.75 the
+    smaller set shares 6/7 of its shingles and the larger one 3/4, so the first shingle they share
+    stands within the first 1/7 and 1/4, with enough behind it in both sets.
+    """
+    parted = entries.groupBy("_key").agg(F.min("_component").alias("_lo"), F.max("_component").alias("_hi")).filter("_lo <> _hi")
+    nodes = saved(entries.join(parted, "_key", "left_semi").select("_node", "_component").distinct(), "open-nodes")
+    shingles = sets.join(nodes, "_node").select("_node", "_component", F.size("_shingles").alias("_n"), F.explode("_shingles").alias("_shingle"))
+    common = saved(shingles.groupBy("_shingle").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1"), "common-shingles")
+    ordered = shingles.join(common, "_shingle").groupBy("_node", "_component", "_n").agg(
+        F.sort_array(F.collect_list(F.struct("_times", "_shingle"))).alias("_common"))  # at most one set
+    alone = F.col("_n") - F.size("_common")
+    first = F.slice("_common", 1, F.greatest(F.floor(F.col("_n") / 4).cast("int") + 1 - alone, F.lit(0)))
+    heads = saved(ordered.select("_node", "_component", "_n", alone.alias("_alone"), F.posexplode(first).alias("_at", "_c")).select(
+        "_node", "_component", "_n", (F.col("_alone") + F.col("_at")).alias("_before"), F.col("_c._shingle").alias("_shingle")), "rare-shingles")
+    small = heads.filter(7 * F.col("_before") <= F.col("_n")).select("_shingle", *[F.col(c).alias(f"{c}_s") for c in heads.columns[:4]])
+    return heads.join(small, "_shingle").filter(
+        (F.col("_component") != F.col("_component_s")) & (F.col("_n") >= F.col("_n_s"))
+        & (7 * F.least(F.col("_n") - F.col("_before"), F.col("_n_s") - F.col("_before_s")) >= 3 * (F.col("_n") + F.col("_n_s")))
+    ).select(F.least("_node", "_node_s").alias("a"), F.greatest("_node", "_node_s").alias("b")).distinct()
+
+
 def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect every group of similar nodes among those that share keys."""
     links, tried = None, None
@@ -159,8 +184,7 @@ def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
         found = _confirmed(pairs, sets)
         links = found if links is None else links.union(found)
         tried = pairs if tried is None else tried.union(pairs)
-    entries = _labelled(entries, links)
-    pairs = _open_pairs(entries, entries).filter("_of = a").select("a", "b").distinct()
+    pairs = _rare_pairs(_labelled(entries, links), sets)
     return links.union(_confirmed(saved(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets))
 
 
