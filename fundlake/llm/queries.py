@@ -13,6 +13,7 @@ from fundlake.llm.lm_scoring import language_model_scores
 from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_dedup import near_duplicates
 from fundlake.llm.quality_rules import quality_verdicts
+from fundlake.llm.sentencepiece_codec import decode_ids, encode_texts
 from fundlake.llm.sharding import assign_shards
 from fundlake.llm.token_files import packed_tokens
 
@@ -64,4 +65,12 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return packed_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-sentence_pieces = page_archives = None
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(_table(spark, folder, "documents"), model)
+    same = decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", same.alias("decodes"))
+
+
+page_archives = None
