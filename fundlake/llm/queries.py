@@ -16,6 +16,7 @@ from fundlake.llm.quality_rules import quality_verdicts
 from fundlake.llm.sentencepiece_codec import decode_ids, encode_texts
 from fundlake.llm.sharding import assign_shards
 from fundlake.llm.token_files import packed_tokens
+from fundlake.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,4 +74,6 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", same.alias("decodes"))
 
 
-page_archives = None
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from WARC archives."""
+    return archived_pages(_table(spark, folder, "pages"))
