@@ -1,7 +1,7 @@
 """Encoding and decoding texts with a SentencePiece model, as a relational lattice.
 
-A text is cut before every run of spaces, around line breaks and after a run of letters, where
-no piece of the model may cross. For each distinct word, all substrings up to the longest piece are joined to the
+A text is cut before every run of spaces, around line breaks and between a
+word and the punctuation after it, where no piece of the model may cross. For each distinct word, all substrings up to the longest piece are joined to the
 piece table; the matches are the edges of the word's lattice. A higher-order aggregate folds
 them into a path:
 
@@ -16,6 +16,7 @@ that read the texts as one dictionary per partition, so texts are never shuffled
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,8 @@ from fundlake.llm.files import open_file
 from fundlake.session import work_dir
 
 SPACE = "▁"
-_LETTER, _OTHER = r"[^\W\d_]", rf"(?:(?![{SPACE}\n])[\W\d_])"
-_WORD = re.compile(rf"\n|{SPACE}*(?:{_LETTER}+|{_OTHER}+{_LETTER}*)|{SPACE}+")
+_LETTER, _PUNCTUATION = r"[^\W\d_]", f"[{re.escape(string.punctuation)}]"
+_WORD = re.compile(rf"\n|{SPACE}*{_LETTER}++(?={_PUNCTUATION})|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 # Longer runs without a space, such as encoded files, are left to the model's own library.
 LONGEST_WORD = 200
@@ -49,8 +50,8 @@ def piece_table(spark: SparkSession, model: SentencePieceProcessor) -> DataFrame
     """The ``piece``, ``id`` and ``score`` of every piece that can match text."""
     rows = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    if any(re.search(rf"[^{SPACE}]{SPACE}|\n|{_LETTER}{_OTHER}", piece) for piece, *_ in rows):
-        raise ValueError("the model has pieces that reach over a space, a line break or the end of a run of letters")
+    if any(re.search(rf"[^{SPACE}]{SPACE}|\n|{_LETTER}{_PUNCTUATION}", piece) for piece, *_ in rows):
+        raise ValueError("the model has pieces that reach over a space, a line break or the end of a word")
     return spark.createDataFrame(rows, "piece string, id int, score double")
 
 
