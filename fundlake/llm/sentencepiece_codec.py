@@ -34,7 +34,7 @@ from fundlake.llm.files import open_file
 from fundlake.session import work_dir
 
 SPACE = "▁"
-_LETTER, _PUNCTUATION = r"[^\W\d_]", f"[{re.escape(string.punctuation)}]"
+_LETTER, _PUNCTUATION = r"[^\W\d_²]", f"[{re.escape(string.punctuation)}]"
 _WORD = re.compile(rf"\n|{SPACE}*{_LETTER}++(?={_PUNCTUATION})|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 # Longer runs without a space, such as encoded files, are left to the model's own library.
