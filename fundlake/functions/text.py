@@ -30,7 +30,7 @@ def strip_ws(col: Column | str) -> Column:
 
 def is_ascii_digits(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def normalize_code(col: Column | str) -> Column:

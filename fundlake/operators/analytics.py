@@ -35,13 +35,11 @@ def priced_schemes_per_day(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 
 def unregistered_feed_schemes(feed: DataFrame, registry: DataFrame) -> DataFrame:
-    """Feed schemes none of whose ISINs is registered, one row per code (last line wins)."""
-    reg = registry.select("isin").where(F.col("isin").isNotNull()).distinct()
-    pay = reg.select(F.col("isin").alias("_p"))
-    rei = reg.select(F.col("isin").alias("_r"))
-    lines = (feed.join(pay, feed["isin_payout"] == pay["_p"], "left_anti")
-             .join(rei, feed["isin_reinvest"] == rei["_r"], "left_anti"))
-    return latest_by(lines, ["scheme_code"], F.col("line_no"),
+    """Feed schemes with no registered ISIN on any line of any day, one row per code (last line wins)."""
+    reg = registry.select(F.col("isin").alias("_isin")).where(F.col("_isin").isNotNull()).distinct()
+    isins = feed.select("scheme_code", F.explode(F.array("isin_payout", "isin_reinvest")).alias("_isin"))
+    known = isins.distinct().join(reg, "_isin", "left_semi").select("scheme_code").distinct()
+    return latest_by(feed.join(known, "scheme_code", "left_anti"), ["scheme_code"], [F.col("feed_date"), F.col("line_no")],
                      ["isin_payout", "isin_reinvest", "scheme_name"])
 
 

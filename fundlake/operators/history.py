@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions import parse_decimal, parse_iso_date
 from fundlake.operators.common import latest_by
-from fundlake.sources.payloads import first_group_records, parse_body
+from fundlake.sources.payloads import first_group_records, is_json, parse_body
 
 KEY = ["scheme_code", "nav_date"]
 
@@ -88,7 +88,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.select(
         "payload_id", "scheme_code", "body",
-        F.try_parse_json("body").isNotNull().alias("_valid"),
+        is_json(F.col("body")).alias("_valid"),
         first_group_records(parse_body(F.col("body"))).alias("_recs"),
     )
     payload_reason = (F.when(F.col("body").isNull(), "no_body")
@@ -208,18 +208,24 @@ def missing_payload_windows(windows: DataFrame, payloads: DataFrame) -> DataFram
     return windows.join(got, cond, "left_anti")
 
 
-def fetched_records(routes: DataFrame, landed: DataFrame) -> DataFrame:
-    """Landed records of payloads whose window lies inside a code's fetch range."""
+def fetched_records(routes: DataFrame, landed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Landed records of payloads whose window lies inside a code's fetch range.
+
+    Only the ``requests`` (one row per payload) are matched by code. The records follow by
+    payload, so those of a code that is fetched again and again spread over many tasks.
+    """
     r = routes.where(F.col("route").isin(ROUTE_FULL, ROUTE_BACKFILL)).select(
         "scheme_code", "fetch_from", "fetch_to")
     inside = (F.col("from_date") >= F.col("fetch_from")) & (F.col("to_date") <= F.col("fetch_to"))
-    return landed.join(r, "scheme_code").where(inside).drop("fetch_from", "fetch_to")
+    wanted = requests.select("payload_id", "scheme_code", "from_date", "to_date").join(r, "scheme_code").where(inside)
+    return landed.join(wanted.select("payload_id"), "payload_id", "left_semi")
 
 
-def day_changes(routes: DataFrame, quotes: DataFrame, landed: DataFrame) -> DataFrame:
+def day_changes(routes: DataFrame, quotes: DataFrame, landed: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """The rows one daily update writes, one per key: appended quotes and fetched records.
 
-    ``landed`` are ``history_clean(..., keep_window=True)`` rows. Precedence among fetched records is the landed order.
+    ``landed`` are ``history_clean(..., keep_window=True)`` rows. ``requests`` are the payloads that they come from; without
+    them, the requests are taken from the records. Precedence among fetched records is the landed order.
     """
     appended = (routes.where(F.col("route") == ROUTE_APPEND).select("scheme_code")
                 .join(quotes, "scheme_code")
@@ -227,7 +233,7 @@ def day_changes(routes: DataFrame, quotes: DataFrame, landed: DataFrame) -> Data
                         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
                         F.lit(None).cast("bigint").alias("payload_id"),
                         F.lit(None).cast("int").alias("record_pos")))
-    fetched = fetched_records(routes, landed).select(
+    fetched = fetched_records(routes, landed, landed if requests is None else requests).select(
         *KEY, "nav", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
         "payload_id", "record_pos")
     fetched = latest_by(fetched, KEY, landed_precedence(), ["nav", "fetched_at", "payload_id", "record_pos"])

@@ -92,8 +92,7 @@ def _routes(spark: SparkSession, root: str) -> DataFrame:
     run_date = run_date_of(spark, root)
     feed = _day_feed(spark, root, run_date)
     filled = U.master_fill_codes(_master(spark, root), U.isin_code_map(feed))
-    clean = _clean(spark, root)
-    return H.update_route(H.tracked_codes(filled), H.last_dates(clean), U.latest_quotes(feed), run_date)
+    return H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(spark, root)), U.latest_quotes(feed), run_date)
 
 
 # --- sources -----------------------------------------------------------------
@@ -494,9 +493,9 @@ def return_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def priced_schemes_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of priced schemes per day."""
-    return A.priced_schemes_per_day(_clean(spark, root))
+    return A.priced_schemes_per_day(history_scan(spark, root))
 
 
 def fund_type_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted fund types of the day's unregistered feed schemes."""
-    return A.fund_type_classifier(_day_feed(spark, root), _t(spark, root, "fund_registry"))
+    """Predicted fund types of all feed schemes without a registered ISIN."""
+    return A.fund_type_classifier(feed_scan(spark, root), _t(spark, root, "fund_registry"))

@@ -95,7 +95,7 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
         routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap,
                                 lookback_days)
         routes = write_table(routes, f"{out}/routes")
-        changes = write_table(H.day_changes(routes, quotes, landed_records(payloads)), f"{out}/changes")
+        changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
         history = H.overlay(clean, changes)
         write_history(changed_schemes(history, changes), f"{out}/history_changes")
         missing = write_table(H.missing_payload_windows(H.backfill_windows(routes, window_days), payloads),
@@ -136,7 +136,7 @@ def history_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFra
     quotes = latest_quotes(feed)
     routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap, lookback_days)
     routes = write_table(routes, f"{out}/routes")
-    changes = write_table(H.day_changes(routes, quotes, landed_records(payloads)), f"{out}/changes")
+    changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
     history = H.overlay(clean, changes)
     write_history(changed_schemes(history, changes), f"{out}/history_changes")
     missing = write_table(H.missing_payload_windows(H.backfill_windows(routes, window_days), payloads),
@@ -182,7 +182,7 @@ def daily_replay(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
             bounds = (base_bounds.unionByName(so_far.groupBy("scheme_code").agg(F.max("nav_date").alias("last_date")))
                       .groupBy("scheme_code").agg(F.max("last_date").alias("last_date")))
         routes = H.update_route(codes, bounds, quotes, day, max_gap, lookback_days)
-        H.day_changes(routes, quotes, landed).write.mode("overwrite").parquet(day_path)
+        H.day_changes(routes, quotes, landed, payloads).write.mode("overwrite").parquet(day_path)
 
     if not path_exists(spark, changes_root):
         return clean.select(*H.KEY, "nav")
@@ -239,7 +239,7 @@ def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataF
     routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date)
     routes = write_table(routes, f"{out}/routes")
     write_table(H.backfill_windows(routes), f"{out}/windows")
-    changes = write_table(H.day_changes(routes, quotes, landed_records(payloads)), f"{out}/changes")
+    changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
     history = H.overlay(clean, changes)
     write_history(changed_schemes(history, changes), f"{out}/history_built")
     return historical_load(filled, history, registry, target, run_ts, out, clear=False)
