@@ -40,6 +40,8 @@ _WORD = re.compile(rf"\n|{SPACE}*{_LETTER}++(?={_PUNCTUATION})|{SPACE}*[^{SPACE}
 # Longer runs without a space, such as encoded files, are left to the model's own library.
 LONGEST_WORD = 200
 
+_WORDS_HELD = 1 << 18
+
 
 def _constant(values: list) -> Column:
     """An array of strings as one constant."""
@@ -114,14 +116,21 @@ def _prepared(text: str | None) -> str:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each partition; one may come again once ``_WORDS_HELD`` others have been seen."""
     part, seen = TaskContext.get().partitionId(), set()
+
+    def held() -> pa.RecordBatch:
+        words = pa.array([w for w in seen if len(w) <= LONGEST_WORD], pa.string())
+        seen.clear()
+        return pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int32()), words], ["part", "word"])
+
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            seen.update(_WORD.findall(_prepared(text)))
-    words = [w for w in seen if len(w) <= LONGEST_WORD]
-    for at in range(0, len(words), 1 << 16):
-        some = words[at:at + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array([part] * len(some), pa.int32()), pa.array(some, pa.string())], ["part", "word"])
+        for at in range(0, len(batch), 256):
+            for text in batch["text"].slice(at, 256).to_pylist():
+                seen.update(_WORD.findall(_prepared(text)))
+            if len(seen) >= _WORDS_HELD:
+                yield held()
+    yield held()
 
 
 def _assemble(folder: str, model_path: str):
@@ -131,8 +140,8 @@ def _assemble(folder: str, model_path: str):
         for batch in batches:
             if known is None:
                 known = _read_dictionary(folder, TaskContext.get().partitionId())
-            for at in range(0, len(batch), 512):
-                rows = batch.slice(at, 512)
+            for at in range(0, len(batch), 256):
+                rows = batch.slice(at, 256)
                 encoded = [b"".join([known[w] if len(w) <= LONGEST_WORD else _by_library(model, w) for w in _WORD.findall(_prepared(text))])
                            for text in rows["text"].to_pylist()]
                 offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
