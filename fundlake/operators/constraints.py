@@ -86,15 +86,24 @@ def registry_constraint_check(registry: DataFrame) -> DataFrame:
             .unionByName(_unique_rule(registry, ["isin"])).select("rule", "isin", "n"))
 
 
-def holdings_constraint_check(holdings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Violations of the holdings rules, one row per rule and ``(isin, instrument_isin)``."""
-    keys = ["isin", "instrument_isin"]
-    df = holdings.join(_registry_flag(registry), "isin", "left")
+def _holding_rules() -> list[Column]:
+    """The per-row rules of a holding; needs the registry flag."""
     w = F.col("percentage_to_nav")
     lo, hi = WEIGHT_RANGE
-    rules = _null_and_length(HOLDINGS_REQUIRED, HOLDINGS_LENGTHS)
-    rules += [
+    return _null_and_length(HOLDINGS_REQUIRED, HOLDINGS_LENGTHS) + [
         F.when((w < lo) | (w > hi) | F.isnan(w), F.lit("weight_range")),
         F.when(F.col("isin").isNotNull() & F.col("_reg").isNull(), F.lit("registered")),
     ]
-    return _row_rules(df, keys, rules).unionByName(_unique_rule(holdings, keys)).select("rule", *keys, "n")
+
+
+def holdings_constraint_check(holdings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Violations of the holdings rules, one row per rule and ``(isin, instrument_isin)``."""
+    keys = ["isin", "instrument_isin"]
+    df = holdings.join(_registry_flag(registry), "isin", "left")
+    return _row_rules(df, keys, _holding_rules()).unionByName(_unique_rule(holdings, keys)).select("rule", *keys, "n")
+
+
+def valid_holdings(holdings: DataFrame, registry: DataFrame) -> DataFrame:
+    """The holdings that break no per-row rule; a repeated holding still stands on all its rows."""
+    df = holdings.join(_registry_flag(registry), "isin", "left")
+    return df.where(F.coalesce(*_holding_rules()).isNull()).select(*holdings.columns)

@@ -256,3 +256,52 @@ def history_update(clean: DataFrame, codes: DataFrame, quotes: DataFrame, landed
 def tracked_codes(filled_master: DataFrame) -> DataFrame:
     """Distinct non-null codes of a filled master list."""
     return filled_master.where(F.col("scheme_code").isNotNull()).select("scheme_code").distinct()
+
+
+def weekdays_until(day: Column) -> Column:
+    """Number of Mondays to Fridays from Monday 1 January 1900 up to and including ``day``."""
+    days = F.datediff(day, F.lit(dt.date(1900, 1, 1))) + 1
+    return (F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))).cast("int")
+
+
+def stale_schemes(routes: DataFrame, run_date: dt.date, max_age: int = MAX_GAP_DAYS) -> DataFrame:
+    """Tracked schemes whose last stored price is over ``max_age`` business days old, with their route.
+
+    Schemes without any stored price are listed with a null age. Holidays count as business days.
+    """
+    age = F.greatest(weekdays_until(F.lit(run_date)) - weekdays_until(F.col("last_date")), F.lit(0))
+    aged = routes.withColumn("business_days", F.when(F.col("last_date").isNotNull(), age))
+    return aged.where(F.col("business_days").isNull() | (F.col("business_days") > max_age)).select(
+        "scheme_code", "last_date", "quote_date", "business_days", "route")
+
+
+def trading_calendar(clean: DataFrame) -> DataFrame:
+    """Every stored date with ``is_trading`` and the number of trading days up to it.
+
+    A trading day has prices of at least half of the schemes whose histories enclose it. The
+    running sums see one row per calendar day.
+    """
+    spans = clean.groupBy("scheme_code").agg(F.min("nav_date").alias("a"), F.max("nav_date").alias("b"))
+    steps = spans.select(F.inline(F.array(
+        F.struct(F.col("a").alias("nav_date"), F.lit(1).alias("step")),
+        F.struct(F.date_add("b", 1).alias("nav_date"), F.lit(-1).alias("step")))), F.lit(0).alias("rows"))
+    priced = clean.select("nav_date", F.lit(0).alias("step"), F.lit(1).alias("rows"))
+    days = steps.unionByName(priced).groupBy("nav_date").agg(F.sum("step").alias("step"), F.sum("rows").alias("rows"))
+    so_far = Window.orderBy("nav_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trading = ((F.col("rows") > 0) & (2 * F.col("rows") >= F.sum("step").over(so_far))).cast("int")
+    return days.select("nav_date", "rows", trading.alias("is_trading")).withColumn(
+        "trading_days", F.sum("is_trading").over(so_far)).where(F.col("rows") > 0).drop("rows")
+
+
+def history_gaps(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Date ranges inside tracked schemes' histories that lack at least one trading day.
+
+    The calendar is broadcast: it has one row per calendar day, however many schemes there are.
+    """
+    tracked = clean.select("scheme_code", "nav_date").join(codes.select("scheme_code"), "scheme_code", "left_semi")
+    dated = tracked.join(F.broadcast(trading_calendar(clean)), "nav_date")
+    by_date = Window.partitionBy("scheme_code").orderBy("nav_date")
+    missing = F.col("trading_days") - F.col("is_trading") - F.lag("trading_days").over(by_date)
+    return (dated.select("scheme_code", F.date_add(F.lag("nav_date").over(by_date), 1).alias("from_date"),
+                         F.date_sub("nav_date", 1).alias("to_date"), missing.cast("int").alias("missing_days"))
+            .where(F.col("missing_days") > 0))

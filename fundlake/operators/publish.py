@@ -105,6 +105,17 @@ def nav_upsert(target: DataFrame, validated: DataFrame, run_ts) -> DataFrame:
     return updated.unionByName(inserts)
 
 
+def nav_load(target: DataFrame, validated: DataFrame, run_ts) -> DataFrame:
+    """``nav_upsert`` for incoming rows about as many as the table's: one full outer join on the key.
+
+    Incoming keys are unique, so repeated target rows stay repeated.
+    """
+    inc = accepted_prices(validated).withColumn("_ts", wall_clock(run_ts))
+    return target.select(*NAV_COLUMNS).withColumn("_old", F.lit(True)).join(inc, ["isin", "nav_date"], "full_outer").select(
+        "isin", "nav_date", F.coalesce("_new", "nav").alias("nav"),
+        *[F.when(F.col("_old"), F.col(c)).otherwise(F.col("_ts")).alias(c) for c in ("created_at", "updated_at")])
+
+
 def nav_full_refresh(target: DataFrame, validated: DataFrame, run_ts) -> DataFrame:
     """Replace the table with the accepted rows, unless the input has no rows at all.
 
@@ -142,6 +153,13 @@ def _one_per_isin(filtered: DataFrame) -> DataFrame:
             .select("isin", *[F.col(f"_m.{m}").alias(m) for m in RETURN_METRICS]))
 
 
+def returns_source(report: DataFrame) -> DataFrame:
+    """One report row per trimmed ISIN, that of the smallest scheme code."""
+    code = F.struct(F.col("scheme_code").isNull(), F.col("scheme_code"))
+    return report.groupBy(strip_ws("isin").alias("_isin")).agg(
+        F.min_by(F.struct(*report.columns), code).alias("_row")).select("_row.*")
+
+
 def returns_upsert(target: DataFrame, filtered: DataFrame, run_ts) -> DataFrame:
     """The returns table after upserting registered rows by ISIN.
 

@@ -1,24 +1,26 @@
 """Runnable queries over a directory of the project's tables.
 
 Every function takes ``(spark, root)``: ``root`` holds one Parquet table per
-name (``nav_feed_lines.parquet``, ``nav_history.parquet``, ...). The run date
-of the feed-driven jobs is the day of the newest snapshot in the feed, and
-the run time is 20:00 UTC on that day, the daily schedule. Jobs that write
+name (``nav_feed_lines.parquet``, ``nav_history.parquet``, ...). Run dates, run
+times and keywords are parameters with the defaults below. Jobs that write
 output use a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import analytics as A
 from fundlake.operators import constraints as C
+from fundlake.operators import funds as FU
 from fundlake.operators import history as H
 from fundlake.operators import publish as P
 from fundlake.operators import returns as R
+from fundlake.operators import risk as K
 from fundlake.operators import universe as U
 from fundlake.plans import jobs as J
 from fundlake.session import work_dir
@@ -37,6 +39,10 @@ from fundlake.sources import (
     snapshot,
 )
 
+# The day that jobs run for unless told otherwise, and the daily schedule's time on it.
+RUN_DATE = dt.date(2026, 12, 18)
+RUN_TS = J.default_run_ts(RUN_DATE)
+
 # Name keywords of the standard keyword-built tracked list.
 TRACKED_KEYWORDS = ["liquid", "quant", "gilt"]
 
@@ -49,14 +55,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def run_date_of(spark: SparkSession, root: str) -> dt.date:
-    """Day of the newest feed snapshot."""
-    return _t(spark, root, "nav_feed_lines").agg(F.max("feed_date")).first()[0]
-
-
-def _day_feed(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+def _day_feed(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
     lines = _t(spark, root, "nav_feed_lines")
-    return scan_feed(snapshot(lines, run_date or run_date_of(spark, root)))
+    return scan_feed(snapshot(lines, run_date))
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +68,8 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
     return scan_master(_t(spark, root, "scheme_master"))
 
 
-def _filled_master(spark: SparkSession, root: str) -> DataFrame:
-    return U.master_fill_codes(_master(spark, root), U.isin_code_map(_day_feed(spark, root)))
+def _filled_master(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return U.master_fill_codes(_master(spark, root), U.isin_code_map(_day_feed(spark, root, run_date)))
 
 
 def _report(spark: SparkSession, root: str) -> DataFrame:
@@ -84,12 +85,7 @@ def _registered_returns(spark: SparkSession, root: str) -> DataFrame:
     return P.registry_filter(P.returns_project(_report(spark, root)), _t(spark, root, "fund_registry"))
 
 
-def _run_ts(spark: SparkSession, root: str) -> dt.datetime:
-    return J.default_run_ts(run_date_of(spark, root))
-
-
-def _routes(spark: SparkSession, root: str) -> DataFrame:
-    run_date = run_date_of(spark, root)
+def _routes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     feed = _day_feed(spark, root, run_date)
     filled = U.master_fill_codes(_master(spark, root), U.isin_code_map(feed))
     return H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(spark, root)), U.latest_quotes(feed), run_date)
@@ -129,25 +125,26 @@ def registry_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # --- feed and tracked list ------------------------------------------------
 
-def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+def keyword_filter(spark: SparkSession, root: str, keywords: Sequence[str] = TRACKED_KEYWORDS,
+                   run_date: dt.date = RUN_DATE) -> DataFrame:
     """Day's feed lines matching the tracked keywords, excluded plans dropped."""
-    return U.keyword_filter(_day_feed(spark, root), TRACKED_KEYWORDS).select(
+    return U.keyword_filter(_day_feed(spark, root, run_date), list(keywords)).select(
         "line_no", "scheme_code", "scheme_name", "isin_payout", "isin_reinvest")
 
 
-def preferred_isin(spark: SparkSession, root: str) -> DataFrame:
+def preferred_isin(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """One ISIN per line of the day's feed."""
-    return U.preferred_isin(_day_feed(spark, root))
+    return U.preferred_isin(_day_feed(spark, root, run_date))
 
 
-def isin_code_map(spark: SparkSession, root: str) -> DataFrame:
+def isin_code_map(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """ISIN to scheme code from the day's feed; the last line wins."""
-    return U.isin_code_map(_day_feed(spark, root))
+    return U.isin_code_map(_day_feed(spark, root, run_date))
 
 
-def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
+def latest_quotes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Each scheme's latest valid quote in the day's feed."""
-    return U.latest_quotes(_day_feed(spark, root))
+    return U.latest_quotes(_day_feed(spark, root, run_date))
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -165,14 +162,15 @@ def quote_corrections(spark: SparkSession, root: str) -> DataFrame:
             .select("feed_date", "scheme_code", "quote_date", "stored_nav", F.col("nav").alias("quoted_nav")))
 
 
-def master_fill_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Tracked list with missing codes filled from the day's feed."""
-    return _filled_master(spark, root)
+def master_fill_codes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Tracked list with missing codes filled from the day's feed (also writes the list and its counts)."""
+    return J.fill_master(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
+                         _t(spark, root, "fund_registry"), run_date, work_dir(spark, "master_fill_codes"))
 
 
-def master_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def master_code_conflicts(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Tracked rows whose code disagrees with the day's feed."""
-    return U.master_code_conflicts(_master(spark, root), U.isin_code_map(_day_feed(spark, root)))
+    return U.master_code_conflicts(_master(spark, root), U.isin_code_map(_day_feed(spark, root, run_date)))
 
 
 def master_sort(spark: SparkSession, root: str) -> DataFrame:
@@ -180,29 +178,30 @@ def master_sort(spark: SparkSession, root: str) -> DataFrame:
     return U.master_sort(_master(spark, root))
 
 
-def generate_master(spark: SparkSession, root: str) -> DataFrame:
+def generate_master(spark: SparkSession, root: str, keywords: Sequence[str] = TRACKED_KEYWORDS,
+                    run_date: dt.date = RUN_DATE) -> DataFrame:
     """Keyword-built tracked list in feed order (also overwrites the stored list)."""
-    return J.generate_master(_t(spark, root, "nav_feed_lines"), TRACKED_KEYWORDS, run_date_of(spark, root),
+    return J.generate_master(_t(spark, root, "nav_feed_lines"), list(keywords), run_date,
                              work_dir(spark, "generate_master"))
 
 
-def refresh_master(spark: SparkSession, root: str) -> DataFrame:
+def refresh_master(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Tracked list rebuilt from registered ISINs of the day's feed."""
-    return J.refresh_master(_t(spark, root, "nav_feed_lines"), _t(spark, root, "fund_registry"),
-                            run_date_of(spark, root), work_dir(spark, "refresh_master"))
+    return J.refresh_master(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
+                            _t(spark, root, "fund_registry"), run_date, work_dir(spark, "refresh_master"))
 
 
-def registry_unmatched(spark: SparkSession, root: str) -> DataFrame:
+def registry_unmatched(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Registry ISINs that found no line in the rebuilt list."""
     registry = _t(spark, root, "fund_registry")
-    lines = snapshot(_t(spark, root, "nav_feed_lines"), run_date_of(spark, root))
+    lines = snapshot(_t(spark, root, "nav_feed_lines"), run_date)
     return U.registry_unmatched(registry, U.refresh_master(lines, registry))
 
 
-def master_stats(spark: SparkSession, root: str) -> DataFrame:
+def master_stats(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Counts of the tracked-list upkeep."""
     return J.master_upkeep_counts(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
-                                  _t(spark, root, "fund_registry"), run_date_of(spark, root))
+                                  _t(spark, root, "fund_registry"), run_date)
 
 
 # --- histories -----------------------------------------------------------
@@ -244,31 +243,31 @@ def backfill_merge(spark: SparkSession, root: str) -> DataFrame:
     return H.backfill_merge(_clean(spark, root), landed)
 
 
-def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_append(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Whole history after appending the day's fresh quotes."""
-    return H.snapshot_append(_clean(spark, root), U.latest_quotes(_day_feed(spark, root)))
+    return H.snapshot_append(_clean(spark, root), U.latest_quotes(_day_feed(spark, root, run_date)))
 
 
-def update_route(spark: SparkSession, root: str) -> DataFrame:
+def update_route(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Route of every tracked scheme for the day."""
-    return _routes(spark, root)
+    return _routes(spark, root, run_date)
 
 
-def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+def backfill_windows(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """History requests to make for the day's fetch routes."""
-    return H.backfill_windows(_routes(spark, root))
+    return H.backfill_windows(_routes(spark, root, run_date))
 
 
-def missing_payload_windows(spark: SparkSession, root: str) -> DataFrame:
+def missing_payload_windows(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Request windows with no usable landed response."""
-    return H.missing_payload_windows(H.backfill_windows(_routes(spark, root)), _t(spark, root, "history_payloads"))
+    return H.missing_payload_windows(H.backfill_windows(_routes(spark, root, run_date)), _t(spark, root, "history_payloads"))
 
 
-def history_update(spark: SparkSession, root: str) -> DataFrame:
+def history_update(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Whole history after the day's routed update."""
     res = J.history_update(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
                            _t(spark, root, "nav_history"), _t(spark, root, "history_payloads"),
-                           run_date_of(spark, root), work_dir(spark, "history_update"))
+                           run_date, work_dir(spark, "history_update"))
     return res.history
 
 
@@ -335,14 +334,14 @@ def month_end_nav(spark: SparkSession, root: str) -> DataFrame:
     return R.month_end_nav(_clean(spark, root))
 
 
-def report_sink(spark: SparkSession, root: str) -> DataFrame:
+def report_sink(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The archive after writing today's report into its run-date partition."""
     out = work_dir(spark, "report_sink")
     archive = f"{out}/archive"
     runs = _t(spark, root, "returns_report_runs")
     runs.write.mode("overwrite").partitionBy("run_date").parquet(archive)
     report = R.returns_report(_master(spark, root), _clean(spark, root))
-    write_report(report, f"{out}/latest", archive, run_date_of(spark, root))
+    write_report(report, f"{out}/latest", archive, run_date)
     return read_archive(spark, archive)
 
 
@@ -363,16 +362,16 @@ def nav_import_stats(spark: SparkSession, root: str) -> DataFrame:
     return P.nav_import_stats(_validated_latest_prices(spark, root))
 
 
-def nav_upsert(spark: SparkSession, root: str) -> DataFrame:
+def nav_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Published price table after upserting the newest report's prices."""
     return P.nav_upsert(_t(spark, root, "nav_published"), _validated_latest_prices(spark, root),
-                        _run_ts(spark, root))
+                        run_ts)
 
 
-def nav_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+def nav_full_refresh(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Published price table replaced by the newest report's accepted prices."""
     return P.nav_full_refresh(_t(spark, root, "nav_published"), _validated_latest_prices(spark, root),
-                              _run_ts(spark, root))
+                              run_ts)
 
 
 def returns_project(spark: SparkSession, root: str) -> DataFrame:
@@ -390,16 +389,16 @@ def upsert_classify(spark: SparkSession, root: str) -> DataFrame:
     return P.upsert_classify(_registered_returns(spark, root), _t(spark, root, "fund_returns"))
 
 
-def returns_upsert(spark: SparkSession, root: str) -> DataFrame:
+def returns_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Published returns table after upserting the newest report."""
     return P.returns_upsert(_t(spark, root, "fund_returns"), _registered_returns(spark, root),
-                            _run_ts(spark, root))
+                            run_ts)
 
 
-def returns_replace(spark: SparkSession, root: str) -> DataFrame:
+def returns_replace(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Published returns table with the incoming ISINs replaced."""
     return P.returns_replace(_t(spark, root, "fund_returns"), _registered_returns(spark, root),
-                             _run_ts(spark, root))
+                             run_ts)
 
 
 def returns_import_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -413,54 +412,63 @@ def history_attach_isin(spark: SparkSession, root: str) -> DataFrame:
     return P.history_attach_isin(_master(spark, root), _clean(spark, root))
 
 
-def publish_reconcile(spark: SparkSession, root: str) -> DataFrame:
+def publish_reconcile(spark: SparkSession, root: str, from_date: dt.date = RECONCILE_FROM,
+                      to_date: dt.date = RECONCILE_TO) -> DataFrame:
     """Published prices missing, extra or different against stored histories."""
     attached = P.history_attach_isin(_master(spark, root), _clean(spark, root))
     return P.publish_reconcile(_t(spark, root, "nav_published"), attached, _t(spark, root, "fund_registry"),
-                               RECONCILE_FROM, RECONCILE_TO)
+                               from_date, to_date)
 
 
-def daily_update(spark: SparkSession, root: str) -> DataFrame:
+def daily_update(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The daily run's returns report."""
     res = J.daily_update(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
                          _t(spark, root, "nav_history"), _t(spark, root, "history_payloads"),
-                         run_date_of(spark, root), work_dir(spark, "daily_update"))
+                         run_date, work_dir(spark, "daily_update"))
     return res.report
 
 
-def daily_publish(spark: SparkSession, root: str) -> DataFrame:
+def daily_publish(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Counts of publishing the newest report."""
     return J.daily_publish(_t(spark, root, "returns_report_runs"), _t(spark, root, "fund_registry"),
                            _t(spark, root, "nav_published"), _t(spark, root, "fund_returns"),
-                           _run_ts(spark, root), work_dir(spark, "daily_publish"))
+                           run_ts, work_dir(spark, "daily_publish"))
 
 
-def historical_load(spark: SparkSession, root: str) -> DataFrame:
+def historical_load(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, clear: bool = False) -> DataFrame:
     """Price table after loading every stored price of every tracked fund."""
     return J.historical_load(_master(spark, root), _clean(spark, root), _t(spark, root, "fund_registry"),
-                             _t(spark, root, "nav_published"), _run_ts(spark, root),
-                             work_dir(spark, "historical_load"), clear=False)
+                             _t(spark, root, "nav_published"), run_ts,
+                             work_dir(spark, "historical_load"), clear=clear)
 
 
-def historical_setup(spark: SparkSession, root: str) -> DataFrame:
+def historical_setup(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                     run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Price table after first-time setup from landed responses."""
-    run_date = run_date_of(spark, root)
     return J.historical_setup(_t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
                               _t(spark, root, "nav_history"), _t(spark, root, "history_payloads"),
                               _t(spark, root, "fund_registry"), _t(spark, root, "nav_published"),
-                              run_date, J.default_run_ts(run_date), work_dir(spark, "historical_setup"))
+                              run_date, run_ts, work_dir(spark, "historical_setup"))
 
 
-def master_sink(spark: SparkSession, root: str) -> DataFrame:
+def master_sink(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The filled master list written as CSV and read back."""
     out = work_dir(spark, "master_sink")
     path = f"{out}/master"
-    wrote = write_master(_filled_master(spark, root), path)
+    wrote = write_master(_filled_master(spark, root, run_date), path)
     if not wrote:
         return _master(spark, root)
     return read_master_csv(spark, path)
 
 
+def daily_sync(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+               run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Published returns after the scheduled run: daily update, then publishing from the saved report."""
+    tables = ["scheme_master", "nav_feed_lines", "nav_history", "history_payloads", "fund_registry", "nav_published",
+              "fund_returns"]
+    return J.daily_sync(*[_t(spark, root, name) for name in tables], run_date, run_ts, work_dir(spark, "daily_sync"))
+
+
 # --- rule checks ---------------------------------------------------------
 
 def nav_constraint_check(spark: SparkSession, root: str) -> DataFrame:
@@ -499,3 +507,45 @@ def priced_schemes_per_day(spark: SparkSession, root: str) -> DataFrame:
 def fund_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted fund types of all feed schemes without a registered ISIN."""
     return A.fund_type_classifier(feed_scan(spark, root), _t(spark, root, "fund_registry"))
+
+
+def returns_by_fund_house(spark: SparkSession, root: str) -> DataFrame:
+    """Count, median and spread of one- and three-year returns per fund house."""
+    return FU.returns_by_fund_house(returns_report(spark, root), _t(spark, root, "fund_registry"))
+
+
+def peer_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every tracked fund's rank by return within its category."""
+    return FU.peer_ranking(returns_report(spark, root), _t(spark, root, "fund_registry"))
+
+
+def holdings_sector_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every fund's portfolio weight by sector, from valid holdings."""
+    return FU.holdings_sector_weights(_t(spark, root, "fund_holdings"), _t(spark, root, "fund_registry"))
+
+
+def fund_factsheet(spark: SparkSession, root: str) -> DataFrame:
+    """Facts, returns, risk, rank and largest holdings of every tracked, registered fund."""
+    return FU.fund_factsheet(returns_report(spark, root), _t(spark, root, "fund_registry"),
+                             _t(spark, root, "fund_holdings"), risk_report(spark, root))
+
+
+def risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility and worst fall of every tracked scheme."""
+    return K.risk_report(_clean(spark, root), H.tracked_codes(_master(spark, root)))
+
+
+def sip_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised return of monthly instalments into every tracked scheme."""
+    return K.sip_returns(_clean(spark, root), H.tracked_codes(_master(spark, root)))
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges missing inside tracked schemes' histories."""
+    return H.history_gaps(_clean(spark, root), H.tracked_codes(_master(spark, root)))
+
+
+def stale_schemes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                  max_age: int = H.MAX_GAP_DAYS) -> DataFrame:
+    """Tracked schemes without a recent stored price, with their route."""
+    return H.stale_schemes(_routes(spark, root, run_date), run_date, max_age)

@@ -19,12 +19,14 @@ from fundlake.operators.publish import (
     history_attach_isin,
     nav_full_refresh,
     nav_import_stats,
+    nav_load,
     nav_upsert,
     nav_validate,
     publish_stats,
     registry_filter,
     report_latest_nav,
     returns_project,
+    returns_source,
     returns_upsert,
 )
 from fundlake.operators.returns import returns_report
@@ -37,9 +39,9 @@ from fundlake.operators.universe import (
     refresh_master as rebuild_master,
     registry_unmatched,
 )
-from fundlake.session import path_exists, stage
+from fundlake.session import newest_version, path_exists, stage
 from fundlake.sinks import read_archive, write_history, write_master, write_report, write_table
-from fundlake.sources import feed_scan, history_scan, master_scan, payload_scan, report_scan, snapshot
+from fundlake.sources import feed_scan, history_scan, master_scan, payload_scan, read_report_csv, report_scan, snapshot
 
 
 def clean_history(nav_history: DataFrame) -> DataFrame:
@@ -184,29 +186,60 @@ def daily_replay(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
         routes = H.update_route(codes, bounds, quotes, day, max_gap, lookback_days)
         H.day_changes(routes, quotes, landed, payloads).write.mode("overwrite").parquet(day_path)
 
+    return replayed_history(nav_history, out)
+
+
+def replayed_history(nav_history: DataFrame, out: str, as_of: dt.date | None = None) -> DataFrame:
+    """The history after the replayed day ``as_of`` (default: the last) of the ``daily_replay`` in ``out``."""
+    spark, clean, changes_root = nav_history.sparkSession, clean_history(nav_history), f"{out}/changes"
     if not path_exists(spark, changes_root):
         return clean.select(*H.KEY, "nav")
     everything = spark.read.parquet(changes_root)
+    if as_of:
+        everything = everything.where(F.col("feed_date") <= F.lit(as_of))
     winners = latest_by(everything, H.KEY, F.struct("feed_date", "fetched_at", "payload_id", "record_pos"), ["nav"])
     return H.overlay(clean, winners)
 
 
 def daily_publish(runs: DataFrame, registry: DataFrame, nav_target: DataFrame, returns_target: DataFrame,
                   run_ts: dt.datetime, out: str) -> DataFrame:
-    """Upsert the newest report's latest prices and returns; return the counts row.
+    """Publish the newest archived report; see ``publish_report``."""
+    return publish_report(report_scan(runs), registry, nav_target, returns_target, run_ts, out)
+
+
+def publish_report(report: DataFrame, registry: DataFrame, nav_target: DataFrame, returns_target: DataFrame,
+                   run_ts: dt.datetime, out: str) -> DataFrame:
+    """Upsert a report's latest prices and returns; return the counts row.
 
-    Writes ``nav_table`` and ``returns_table`` (new locations; prices and
-    returns commit separately) and ``counts``. Never clears a table.
+    ``report`` is ``report_scan`` or ``read_report_csv`` rows. Writes
+    ``nav_table`` and ``returns_table`` (new locations; prices and returns
+    commit separately) and ``counts``. Never clears a table. An ISIN reported
+    under several scheme codes takes the returns of the smallest code.
     """
-    report = report_scan(runs)
     prices = report_latest_nav(report)
     validated = nav_validate(prices, registry)
     write_table(nav_upsert(nav_target, validated, run_ts), f"{out}/nav_table")
-    filtered = registry_filter(returns_project(report), registry)
+    filtered = registry_filter(returns_project(returns_source(report)), registry)
     write_table(returns_upsert(returns_target, filtered, run_ts), f"{out}/returns_table")
     return write_table(publish_stats(prices, validated, report, registry, returns_target), f"{out}/counts")
 
 
+def daily_sync(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame, payloads: DataFrame,
+               registry: DataFrame, nav_target: DataFrame, returns_target: DataFrame, run_date: dt.date,
+               run_ts: dt.datetime, out: str) -> DataFrame:
+    """The scheduled run: ``daily_update``, then publish the report from its saved CSV.
+
+    Returns the published returns table afterwards. An empty report saves and publishes nothing.
+    """
+    daily_update(master_raw, lines, nav_history, payloads, run_date, out)
+    spark = lines.sparkSession
+    if not newest_version(spark, f"{out}/report/latest"):
+        return returns_target
+    report = read_report_csv(spark, f"{out}/report/latest")
+    publish_report(report, registry, nav_target, returns_target, run_ts, out)
+    return spark.read.parquet(f"{out}/returns_table")
+
+
 def historical_load(master: DataFrame, clean: DataFrame, registry: DataFrame, target: DataFrame,
                     run_ts: dt.datetime, out: str, clear: bool = False) -> DataFrame:
     """Load every stored price of every tracked fund into the price table.
@@ -217,7 +250,7 @@ def historical_load(master: DataFrame, clean: DataFrame, registry: DataFrame, ta
     rows = history_attach_isin(master, clean).select("isin", "nav_date", "nav")
     validated = nav_validate(rows, registry).persist()
     try:
-        table = nav_full_refresh(target, validated, run_ts) if clear else nav_upsert(target, validated, run_ts)
+        table = nav_full_refresh(target, validated, run_ts) if clear else nav_load(target, validated, run_ts)
         write_table(nav_import_stats(validated), f"{out}/nav_stats")
         return write_table(table, f"{out}/nav_table")
     finally:
@@ -245,17 +278,29 @@ def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataF
     return historical_load(filled, history, registry, target, run_ts, out, clear=False)
 
 
-def refresh_master(lines: DataFrame, registry: DataFrame, run_date: dt.date, out: str) -> DataFrame:
+def fill_master(master_raw: DataFrame, lines: DataFrame, registry: DataFrame, run_date: dt.date, out: str) -> DataFrame:
+    """Fill missing codes of the tracked list from the day's feed; writes ``master`` and the upkeep ``counts``."""
+    filled = stage(master_fill_codes(master_scan(master_raw), isin_code_map(feed_scan(snapshot(lines, run_date)))))
+    write_master(filled, f"{out}/master")
+    write_table(master_upkeep_counts(master_raw, lines, registry, run_date), f"{out}/counts")
+    return filled
+
+
+def refresh_master(master_raw: DataFrame, lines: DataFrame, registry: DataFrame, run_date: dt.date, out: str) -> DataFrame:
     """Rebuild the master list from registered ISINs in the day's feed, sorted by name.
 
     Fails without writing when the registry is empty. Writes ``master`` (kept
-    when the new list is empty), ``unmatched`` registry ISINs and ``counts``.
+    when the new list is empty), ``unmatched`` registry ISINs and the upkeep
+    ``counts``, in which ``master_raw`` is the list before.
     """
     if registry.select("isin").isEmpty():
         raise ValueError("the fund registry is empty; refusing to rebuild the master list")
     refreshed = stage(rebuild_master(snapshot(lines, run_date), registry))
     write_master(refreshed.select("isin", "scheme_code", "scheme_name"), f"{out}/master")
-    write_table(registry_unmatched(registry, refreshed), f"{out}/unmatched")
+    unmatched = write_table(registry_unmatched(registry, refreshed), f"{out}/unmatched")
+    before = master_scan(master_raw)
+    filled = master_fill_codes(before, isin_code_map(feed_scan(snapshot(lines, run_date))))
+    write_table(master_stats(before, filled, refreshed, registry, unmatched), f"{out}/counts")
     return refreshed
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def new_version(path: str) -> str:
+    """A folder under ``path`` for a new version of a table; later calls sort after earlier ones."""
+    return f"{path}/version-{time.time_ns():020d}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version under ``path``, or None."""
+    if not path_exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
+    return next((f for f in reversed(folders) if path_exists(spark, f"{f}/_SUCCESS")), None)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (eagerly) in the session's checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)

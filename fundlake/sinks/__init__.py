@@ -1,7 +1,9 @@
 """Writers for histories, master lists, reports and relational tables.
 
 Every sink writes with Spark's commit protocol, so a lost executor retries its
-task and a failed job leaves no half-written output in place of the old one.
+task. The master list and the latest report are written as new versions beside
+the old ones, and readers take the newest complete version, so a failed write
+leaves the old one readable.
 """
 
 from __future__ import annotations
@@ -10,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions import format_iso_date
-from fundlake.session import stage
+from fundlake.session import new_version, stage
 from fundlake.sources.master import MASTER_CSV_HEADER
 from fundlake.sources.report import REPORT_COLUMNS, REPORT_CSV_HEADER
 
-# Rows per JDBC batch (one statement and commit per batch).
+# Rows that one JDBC statement sends.
 JDBC_BATCH_ROWS = 10000
 
 # CSV writer options that keep values exactly: Spark trims white space on write by default.
@@ -48,21 +50,20 @@ def export_history_csv(history: DataFrame, path: str) -> None:
 
 
 def write_master(master: DataFrame, path: str) -> bool:
-    """Overwrite the master list as CSV; an empty list leaves the old one in place.
+    """Replace the master list by a new CSV version; an empty list leaves the old one in place.
 
-    The new rows are checkpointed before the overwrite, so the old list may be
-    the one being read. Returns whether anything was written.
+    ``read_master_csv`` reads the newest version. Returns whether anything was written.
     """
     names = dict(zip(["isin", "scheme_code", "scheme_name"], MASTER_CSV_HEADER))
     staged = stage(master.select(*[F.col(c).alias(h) for c, h in names.items()]))
     if staged.isEmpty():
         return False
-    staged.write.mode("overwrite").options(**CSV_EXACT).csv(path)
+    staged.write.options(**CSV_EXACT).csv(new_version(path))
     return True
 
 
 def write_report(report: DataFrame, latest_path: str, archive_path: str, run_date) -> bool:
-    """Write the report as CSV to ``latest_path`` and into the archive's ``run_date`` partition.
+    """Write the report as a new CSV version under ``latest_path`` and into the archive's ``run_date`` partition.
 
     Only that partition of the Parquet archive is replaced (dynamic partition
     overwrite). An empty report writes nothing. Returns whether it wrote.
@@ -71,7 +72,7 @@ def write_report(report: DataFrame, latest_path: str, archive_path: str, run_dat
     if staged.isEmpty():
         return False
     header = [F.col(name).alias(h) for h, name in REPORT_CSV_HEADER]
-    staged.select(*header).write.mode("overwrite").options(**CSV_EXACT).csv(latest_path)
+    staged.select(*header).write.options(**CSV_EXACT).csv(new_version(latest_path))
     (staged.select(F.lit(run_date).cast("date").alias("run_date"), *REPORT_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(archive_path))
@@ -90,7 +91,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict | None = None,
               batch_rows: int = JDBC_BATCH_ROWS, partitions: int | None = None) -> None:
-    """Append rows to a relational table in committed batches of ``batch_rows``.
+    """Append rows to a relational table, ``batch_rows`` per statement and one commit per partition.
 
     Upserts are delivered as the new rows of a staging table; the database
     merges them into the target with its own statement afterwards, because

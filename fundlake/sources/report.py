@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions import nan_to_null, normalize_code
+from fundlake.session import newest_version
 
 # Return periods of the report, in column order.
 ABS_PERIODS = ["1d", "1m", "3m", "6m", "ytd", "1y", "2y", "3y", "5y", "10y", "inception"]
@@ -38,8 +39,12 @@ def report_scan(runs: DataFrame, run_date=None) -> DataFrame:
     ``run_date`` picks the run (default: the newest). NaN values become null,
     absent metric columns count as null and scheme codes are normalised.
     """
-    chosen = latest_run(runs) if run_date is None else runs.where(
-        F.col("run_date") == F.lit(run_date).cast("date"))
+    return typed_report(latest_run(runs) if run_date is None else runs.where(
+        F.col("run_date") == F.lit(run_date).cast("date")))
+
+
+def typed_report(chosen: DataFrame) -> DataFrame:
+    """Report rows with clean codes, numbers that are not NaN, and every metric column."""
     cols = []
     for name in REPORT_COLUMNS:
         if name in ("nav",) or name in METRIC_COLUMNS:
@@ -53,8 +58,11 @@ def report_scan(runs: DataFrame, run_date=None) -> DataFrame:
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported report CSV by header name; column order may vary."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read the newest version of an exported report CSV, typed like ``report_scan``.
+
+    Columns are found by header name, in any order. ``path`` may also be a plain CSV file or folder.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(newest_version(spark, path) or path)
     cols = {}
     for header, name in REPORT_CSV_HEADER:
         src = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
@@ -63,4 +71,4 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
         elif name in ("nav",) or name in METRIC_COLUMNS:
             src = src.try_cast("double")
         cols[name] = src.alias(name)
-    return raw.select(*[cols[name] for name in REPORT_COLUMNS])
+    return typed_report(raw.select(*[cols[name] for name in REPORT_COLUMNS]))

@@ -56,7 +56,7 @@ def test_daily_replay_resumes_and_is_stable(spark, tables):
 
 
 def test_daily_update_equals_report_of_updated_history(spark, tables):
-    run_date = ep.run_date_of(spark, tables)
+    run_date = ep.RUN_DATE
     args = [read_table(spark, tables, n) for n in ("scheme_master", "nav_feed_lines", "nav_history", "history_payloads")]
     res = J.daily_update(*args, run_date, work_dir(spark, "daily-update-test"))
     feed = feed_scan(snapshot(args[1], run_date))
@@ -85,7 +85,7 @@ def test_history_sink_round_trip(spark, tables):
 def test_report_sink_replaces_only_its_partition(spark, tables):
     runs = read_table(spark, tables, "returns_report_runs")
     archive = ep.report_sink(spark, tables)
-    run_date = ep.run_date_of(spark, tables)
+    run_date = ep.RUN_DATE
     before = runs.where(F.col("run_date") != F.lit(run_date)).count()
     assert archive.where(F.col("run_date") != F.lit(run_date)).count() == before
     report = ep.returns_report(spark, tables)
@@ -157,7 +157,7 @@ def test_report_csv_round_trip(spark, tables):
 
     report = ep.returns_report(spark, tables)
     out = work_dir(spark, "report-csv")
-    assert write_report(report, f"{out}/latest", f"{out}/archive", ep.run_date_of(spark, tables))
+    assert write_report(report, f"{out}/latest", f"{out}/archive", ep.RUN_DATE)
     back = read_report_csv(spark, f"{out}/latest")
     assert back.columns == REPORT_COLUMNS
     got, want = _rows(back, REPORT_COLUMNS), _rows(report, REPORT_COLUMNS)
@@ -165,3 +165,14 @@ def test_report_csv_round_trip(spark, tables):
     for a, b in zip(got, want):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-15)
+
+
+def test_publishing_a_report_twice_changes_nothing(spark, tables):
+    names = ("returns_report_runs", "fund_registry", "nav_published", "fund_returns")
+    runs, registry, navs, returns = [read_table(spark, tables, n) for n in names]
+    first, second = work_dir(spark, "publish-first"), work_dir(spark, "publish-second")
+    J.daily_publish(runs, registry, navs, returns, ep.RUN_TS, first)
+    J.daily_publish(runs, registry, *[spark.read.parquet(f"{first}/{t}") for t in ("nav_table", "returns_table")], ep.RUN_TS, second)
+    for table in ("nav_table", "returns_table"):
+        a, b = spark.read.parquet(f"{first}/{table}"), spark.read.parquet(f"{second}/{table}")
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()

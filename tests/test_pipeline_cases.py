@@ -12,7 +12,7 @@ from fundlake.operators import publish as P
 from fundlake.operators import universe as U
 from fundlake.operators.common import global_positions
 from fundlake.plans import jobs as J
-from fundlake.session import work_dir
+from fundlake.session import new_version, work_dir
 from fundlake.sinks import write_master
 from fundlake.sources import feed_scan, master_scan, read_master_csv
 
@@ -180,8 +180,37 @@ def test_master_sink_keeps_old_list_when_empty(spark):
 
 def test_refresh_master_fails_on_empty_registry(spark, lines):
     registry = spark.createDataFrame([], "isin string")
+    master = spark.createDataFrame([], "isin string, scheme_code string, scheme_name string")
     with pytest.raises(ValueError):
-        J.refresh_master(lines, registry, RUN, work_dir(spark, "refresh-test"))
+        J.refresh_master(master, lines, registry, RUN, work_dir(spark, "refresh-test"))
+
+
+def test_failed_write_leaves_the_old_list_readable(spark):
+    path = f"{work_dir(spark, 'failed-write')}/master"
+    schema = "isin string, scheme_code string, scheme_name string"
+    assert write_master(spark.createDataFrame([("XX0000000001", "1", "Alpha")], schema), path)
+    spark.createDataFrame([("XX0000000002", "2", "Beta")], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(new_version(path))
+    assert [r["isin"] for r in read_master_csv(spark, path).collect()] == ["XX0000000001"]
+
+
+def test_list_jobs_write_the_list_and_its_counts(spark):
+    day_lines = spark.createDataFrame(
+        [(RUN, 1, "7;XX0000000001;-;Alpha;1.5;17-Dec-2026"), (RUN, 2, "8;-;XX0000000002;Beta;2.5;17-Dec-2026")],
+        "feed_date date, line_no bigint, line string")
+    master = spark.createDataFrame([("XX0000000001", None, "Alpha"), ("XX0000000009", None, "Gone")],
+                                   "isin string, scheme_code string, scheme_name string")
+    registry = spark.createDataFrame([("XX0000000002",), ("XX0000000003",)], "isin string")
+    counts = (1, 1, 2, 1, 2, 1)
+    out = work_dir(spark, "fill-test")
+    J.fill_master(master, day_lines, registry, RUN, out)
+    assert {(r["isin"], r["scheme_code"]) for r in read_master_csv(spark, f"{out}/master").collect()} == {
+        ("XX0000000001", "7"), ("XX0000000009", None)}
+    assert tuple(spark.read.parquet(f"{out}/counts").first()) == counts
+    out = work_dir(spark, "refresh-test")
+    J.refresh_master(master, day_lines, registry, RUN, out)
+    assert [tuple(r) for r in read_master_csv(spark, f"{out}/master").collect()] == [("XX0000000002", "8", "Beta")]
+    assert tuple(spark.read.parquet(f"{out}/counts").first()) == counts
 
 
 def test_global_positions_are_dense_and_ordered(spark):
