@@ -9,6 +9,8 @@ batch rewrites the same rows and changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from fundlake.operators import history as H
 from fundlake.operators.common import latest_by
 from fundlake.operators.universe import latest_quotes, valid_quotes
-from fundlake.session import path_exists, stage
+from fundlake.session import newest_version, path_exists
 from fundlake.sources import feed_scan, payload_scan, snapshot
 from fundlake.sources.feed import text_files_to_lines
 
@@ -26,6 +28,9 @@ FEED_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Each scheme's last stored date, and the newest snapshot day applied so far.
+STATE_SCHEMA = "scheme_code string, last_date date, newest_day date"
+
 PAYLOADS_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("scheme_code", T.StringType()),
@@ -45,17 +50,15 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
 
 
 def feed_lines_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Arriving snapshots as ``(feed_date, line_no, line)``, one file per micro-batch.
+    """Arriving snapshots as ``(feed_date, line_no, line)``; all waiting files form one micro-batch.
 
     ``fmt="parquet"``: files in the feed-lines layout. ``fmt="text"``: the raw
     daily text files, each read whole (line numbers follow file order, the day
     comes from the file path).
     """
     if fmt == "text":
-        raw = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1)
-               .option("latestFirst", False).text(path))
-        return text_files_to_lines(raw)
-    return _file_stream(spark, path, FEED_LINES_SCHEMA)
+        return text_files_to_lines(spark.readStream.option("wholetext", True).text(path))
+    return spark.readStream.schema(FEED_LINES_SCHEMA).parquet(path)
 
 
 def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -70,50 +73,46 @@ def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out
                        max_gap: int = H.MAX_GAP_DAYS, fmt: str = "parquet") -> DataFrame:
     """Append each arriving snapshot's fresh quotes to the stored histories.
 
-    One snapshot file per micro-batch, oldest first. The only state is each
-    scheme's last stored date (``state/batch_id=N``): a quote 1..max_gap days
-    after it is appended and advances it; a quote further ahead is listed for
-    backfill. Both go to ``changes/batch_id=N`` (column ``kind``). Late,
-    repeated and unknown-code quotes are ignored. Returns the history after
-    every available snapshot.
+    Waiting snapshots are applied one at a time in day order, whatever the
+    order or number of their files. The only state is each scheme's last stored
+    date: a quote 1..max_gap days after it is appended and advances it; a quote
+    further ahead is listed for backfill. Repeated and unknown-code quotes are
+    ignored, but those of a snapshot that arrives after a newer one are listed as ``late``.
+    Rows go to ``changes/batch_id=N/feed_date=D`` (column ``kind``) and the state after
+    each snapshot to ``state``; a replayed batch skips the snapshots it had finished. Returns
+    the history after every available snapshot.
     """
     base_state = f"{out}/base_state"
     if not path_exists(spark, f"{base_state}/_SUCCESS"):
-        H.last_dates(clean).write.mode("overwrite").parquet(base_state)
+        H.last_dates(clean).withColumn("newest_day", F.lit(None).cast("date")).write.mode("overwrite").parquet(base_state)
 
-    def state_path(batch_id: int) -> str:
-        return f"{out}/state/batch_id={batch_id}"
+    def last_state() -> DataFrame:
+        return spark.read.schema(STATE_SCHEMA).parquet(newest_version(spark, f"{out}/state") or base_state)
 
-    def previous_state(batch_id: int) -> DataFrame:
-        for prior in range(batch_id - 1, -1, -1):
-            if path_exists(spark, f"{state_path(prior)}/_SUCCESS"):
-                return spark.read.parquet(state_path(prior))
-        return spark.read.parquet(base_state)
+    def apply_snapshot(lines: DataFrame, batch_id: int, day: dt.date, newest: dt.date | None) -> None:
+        state_path = f"{out}/state/snapshot={batch_id:08d}-{day}"
+        if path_exists(spark, f"{state_path}/_SUCCESS"):
+            return
+        state = last_state()
+        is_late = newest is not None and day <= newest
+        gap = F.datediff("quote_date", "last_date")
+        kind = F.when(gap > max_gap, "backfill").when(gap >= 1, "append").when(F.lit(is_late), "late")
+        rows = (latest_quotes(feed_scan(snapshot(lines, day))).join(state, "scheme_code")
+                .select("scheme_code", F.col("quote_date").alias("nav_date"), "nav", "last_date",
+                        gap.cast("int").alias("gap"), kind.alias("kind")).where(F.col("kind").isNotNull()))
+        changes_path = f"{out}/changes/batch_id={batch_id}/feed_date={day}"
+        rows.write.mode("overwrite").parquet(changes_path)
+        appended = spark.read.schema(rows.schema).parquet(changes_path).where(F.col("kind") == "append").select("scheme_code", F.col("nav_date").alias("last_date"))
+        (state.select("scheme_code", "last_date").unionByName(appended)
+         .groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
+         .withColumn("newest_day", F.lit(newest if is_late else day)).write.mode("overwrite").parquet(state_path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{state_path(batch_id)}/_SUCCESS"):
-            return
-        state = previous_state(batch_id)
         batch = batch.persist()
-        feed = feed_scan(batch)
-        days = [r["feed_date"] for r in batch.select("feed_date").distinct().orderBy("feed_date").collect()]
-        parts = []
-        for day in days:
-            gap = F.datediff("quote_date", "last_date")
-            rows = (latest_quotes(snapshot(feed, day)).join(state, "scheme_code").where(gap >= 1)
-                    .select("scheme_code", F.col("quote_date").alias("nav_date"), "nav", "last_date",
-                            gap.cast("int").alias("gap"), F.lit(day).cast("date").alias("feed_date"),
-                            F.when(gap <= max_gap, "append").otherwise("backfill").alias("kind")))
-            rows = stage(rows) if len(days) > 1 else rows
-            appended = rows.where(F.col("kind") == "append").select("scheme_code", F.col("nav_date").alias("last_date"))
-            state = state.unionByName(appended).groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
-            parts.append(rows)
-        if parts:
-            frame = parts[0]
-            for p in parts[1:]:
-                frame = frame.unionByName(p)
-            frame.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(state_path(batch_id))
+        newest = last_state().agg(F.max("newest_day")).first()[0]
+        for row in batch.select("feed_date").distinct().orderBy("feed_date").collect():
+            apply_snapshot(batch, batch_id, row["feed_date"], newest)
+            newest = max(newest or row["feed_date"], row["feed_date"])
         batch.unpersist()
 
     _run_available(feed_lines_stream(spark, feed_dir, fmt), apply, checkpoint)
