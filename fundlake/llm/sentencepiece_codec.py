@@ -1,7 +1,7 @@
 """Encoding and decoding texts with a SentencePiece model, as a relational lattice.
 
 A text is cut before every run of spaces, around line breaks and between a
-word and the punctuation after it, where no piece of the model may cross. For each distinct word, all substrings up to the longest piece are joined to the
+word and the punctuation after it, where no piece of the model may cross. For each distinct word of a partition, all substrings up to the longest piece are joined to the
 piece table; the matches are the edges of the word's lattice. A higher-order aggregate folds
 them into a path:
 
@@ -9,15 +9,19 @@ them into a path:
   and one that crosses an edge taken before is left out. This gives the model's own encoding.
 * ``viterbi``, for models whose scores are log probabilities: the path with the highest sum.
 
-Characters that no piece covers become one piece per byte. Encoded words go back to the tasks
-that read the texts as one dictionary per partition, so texts are never shuffled.
+Characters that no piece covers become one piece per byte. The words of a partition are numbered in
+the order in which they first occur, and a new numbering starts once a group of words is full. Each
+group is encoded by itself and read back by number, so texts are never shuffled, no word gathers
+rows from everywhere, and a task holds one group at a time.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +34,21 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fundlake.llm.common import saved
-from fundlake.llm.files import open_file
+from fundlake.llm.words import slices
 from fundlake.session import work_dir
 
 SPACE = "▁"
 _LETTER, _PUNCTUATION = r"[^\W\d_²]", f"[{re.escape(string.punctuation)}]"
-_WORD = re.compile(rf"\n|{SPACE}*{_LETTER}++(?={_PUNCTUATION})|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+_WORD = re.compile(rf"\n| *{_LETTER}++(?={_PUNCTUATION})| *[^ \n]+| +")
 
 # Longer runs without a space, such as encoded files, are left to the model's own library.
 LONGEST_WORD = 200
 
-_WORDS_HELD = 1 << 18
+# Cuts of a word of up to this many characters fit into the bits of one integer.
+_BITS = 62
+
+_GROUP_WORDS = 1 << 20
+_GROUP_FILES = 4
 
 
 def _constant(values: list) -> Column:
@@ -66,6 +74,15 @@ def _merged(edges: Column, length: Column) -> Column:
     return F.aggregate(F.filter(edges, lambda e: e["end"] - e["start"] > 1), F.sequence(F.lit(0), length), take)
 
 
+def _merged_bits(edges: Column) -> Column:
+    """The same as ``_merged`` for short words, with a bit for each cut."""
+    def take(cuts: Column, edge: Column) -> Column:
+        fits = cuts.bitwiseAND(edge["ends"]) == edge["ends"]
+        return F.when(fits, cuts.bitwiseAND(F.bitwise_not(edge["inner"]))).otherwise(cuts)
+
+    return F.aggregate(edges, F.lit(-1).cast("bigint"), take)
+
+
 def _best_path(edges: Column, length: Column) -> Column:
     """Ends of the pieces (with 0 before them) on the path with the highest sum of scores."""
     state = "struct<score:double,cuts:array<int>>"
@@ -74,7 +91,7 @@ def _best_path(edges: Column, length: Column) -> Column:
 
     def relax(best: Column, edge: Column) -> Column:
         origin = F.get(best, edge["start"])
-        score = origin["score"] + edge["score"]
+        score = origin["score"] - edge["cost"]
         better = score > F.coalesce(F.get(best, edge["end"])["score"], F.lit(float("-inf")))
         reached = F.struct(score.alias("score"), F.concat(origin["cuts"], F.array(edge["end"])).alias("cuts")).cast(state)
         return F.when(better, F.transform(best, lambda x, i: F.when(i == edge["end"], reached).otherwise(x))).otherwise(best)
@@ -83,93 +100,135 @@ def _best_path(edges: Column, length: Column) -> Column:
     return F.get(F.aggregate(ordered, start, relax), length)["cuts"]
 
 
-def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int], rule: str = "merges") -> DataFrame:
-    """The piece ``ids`` of each distinct ``word``, in which U+2581 stands for a space."""
+def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int], rule: str = "merges", key: tuple[str, ...] = ("word",)) -> DataFrame:
+    """The piece ``ids`` of each ``word``, in which U+2581 stands for a space, under its unique ``key``."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    ends = starts.select("word", "start", F.explode(F.sequence(
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    ends = starts.select("*", F.explode(F.sequence(
         F.col("start") + 1, F.least(F.col("start") + longest, F.length("word")))).alias("end"))
     matches = ends.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(
         F.broadcast(pieces), "piece", "left").filter("id IS NOT NULL OR end = start + 1")
     # A single character without a piece still is an edge, at the lowest score.
-    edge = F.struct((-F.coalesce("score", F.lit(-1e30))).alias("cost"), "start", "end", "id", F.coalesce("score", F.lit(-1e30)).alias("score"))
-    lattice = matches.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    cuts = (_merged if rule == "merges" else _best_path)(F.col("edges"), F.length("word"))
-    path = lattice.select("word", "edges", cuts.alias("cuts"))
-
-    def char_bytes(at: Column) -> Column:
-        char = F.substring("word", at + 1, F.lit(1))
+    edge = F.struct(
+        (-F.coalesce("score", F.lit(-1e30))).alias("cost"), "start", "end", "id", F.expr("IF(id IS NULL, piece, NULL) AS char"),
+        F.expr("shiftleft(1L, start) | shiftleft(1L, end) AS ends"), F.expr("shiftleft(1L, end) - shiftleft(1L, start + 1) AS inner"))
+    lattice = matches.groupBy(*key).agg(
+        F.sort_array(F.collect_list(edge)).alias("edges"), F.max("end").alias("length"), F.max(F.col("id").isNull()).alias("bytes"))
+
+    short = (F.col("length") <= _BITS) if rule == "merges" else F.lit(False)
+    cuts = (_merged if rule == "merges" else _best_path)(F.col("edges"), F.col("length"))
+    path = lattice.select("*", F.when(short, _merged_bits(F.col("edges"))).alias("bits"), F.when(~short, cuts).alias("cuts"))
+    taken = F.when(short, F.filter("edges", lambda e: (F.col("bits").bitwiseAND(e["ends"]) == e["ends"]) & (
+        F.col("bits").bitwiseAND(e["inner"]) == 0))).otherwise(F.filter("edges", lambda e: F.array_contains("cuts", e["start"]) & (
+            F.get(F.col("cuts"), F.array_position("cuts", e["start"]).cast("int")) == e["end"])))
+    in_order = path.select(*key, "bytes", F.sort_array(F.transform(taken, lambda e: F.struct(e["start"], e["id"], e["char"]))).alias("path"))
+
+    def char_bytes(char: Column) -> Column:
         digits = F.transform(F.sequence(F.lit(0), F.octet_length(char) - 1), lambda k: F.substring(F.hex(char), 2 * k + 1, F.lit(2)))
         return F.transform(digits, lambda d: F.element_at(_constant(byte_ids).cast("array<int>"), F.conv(d, 16, 10).cast("int") + 1))
 
-    taken = F.filter("edges", lambda e: F.array_contains("cuts", e["start"]) & (
-        F.get(F.col("cuts"), F.array_position("cuts", e["start"]).cast("int")) == e["end"]))
-    in_order = F.array_sort(taken, lambda a, b: a["start"] - b["start"])
-    ids = F.flatten(F.transform(in_order, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(char_bytes(e["start"]))))
-    return path.select("word", ids.alias("ids"))
+    with_bytes = F.flatten(F.transform("path", lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(char_bytes(e["char"]))))
+    return in_order.select(*key, F.when(F.col("bytes"), with_bytes).otherwise(F.col("path.id")).alias("ids"))
 
 
-def _prepared(text: str | None) -> str:
-    """The text as the model sees it: a space before it, and U+2581 for every space."""
-    return (SPACE + text.replace(" ", SPACE)) if text else ""
+class _WordGroups:
+    """Numbers the words of a partition's texts, in groups of about ``_GROUP_WORDS`` distinct ones.
 
+    Groups end between texts, so the same texts in the same order always give the same numbers.
+    """
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each partition; one may come again once ``_WORDS_HELD`` others have been seen."""
-    part, seen = TaskContext.get().partitionId(), set()
+    def __init__(self) -> None:
+        self.group = -1
+        self.next()
 
-    def held() -> pa.RecordBatch:
-        words = pa.array([w for w in seen if len(w) <= LONGEST_WORD], pa.string())
-        seen.clear()
-        return pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int32()), words], ["part", "word"])
+    def next(self) -> None:
+        self.group += 1
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
 
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            for text in batch["text"].slice(at, 256).to_pylist():
-                seen.update(_WORD.findall(_prepared(text)))
-            if len(seen) >= _WORDS_HELD:
-                yield held()
-    yield held()
+    def full(self) -> bool:
+        return len(self.numbers) >= _GROUP_WORDS
 
+    def number(self, text: str | None) -> np.ndarray:
+        """The numbers of the text's words; the model sees a space before every text."""
+        words = _WORD.findall(" " + text.replace(SPACE, " ")) if text else []
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
 
-def _assemble(folder: str, model_path: str):
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] | None = None
+
+def _distinct_words(model_path: str):
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each group; those too long for the lattice come with their ids."""
+        part, groups = TaskContext.get().partitionId(), _WordGroups()
         model = SentencePieceProcessor(model_file=model_path)
+
+        def held() -> Iterator[pa.RecordBatch]:
+            words = iter(groups.numbers.items())
+            while some := list(islice(words, 1 << 16)):
+                long = [len(word) > LONGEST_WORD for word, _ in some]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([part] * len(some), pa.int32()), pa.array([groups.group] * len(some), pa.int32()),
+                    pa.array([number for _, number in some], pa.int32()),
+                    pa.array([None if x else word for (word, _), x in zip(some, long, strict=True)], pa.string()),
+                    pa.array([_by_library(model, word) if x else None for (word, _), x in zip(some, long, strict=True)], pa.list_(pa.int32())),
+                ], ["part", "group", "number", "word", "ids"])
+
         for batch in batches:
-            if known is None:
-                known = _read_dictionary(folder, TaskContext.get().partitionId())
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                encoded = [b"".join([known[w] if len(w) <= LONGEST_WORD else _by_library(model, w) for w in _WORD.findall(_prepared(text))])
-                           for text in rows["text"].to_pylist()]
-                offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*rows.schema.names, "ids"])
+            for text in batch["text"]:
+                if groups.full():
+                    yield from held()
+                    groups.next()
+                groups.number(text.as_py())
+        yield from held()
+
+    return distinct
+
+
+def _assemble(folder: str):
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, groups, known = TaskContext.get().partitionId(), _WordGroups(), None
+        for batch in batches:
+            for rows in slices(batch):
+                encoded = []
+                for text in rows["text"]:
+                    if groups.full():
+                        groups.next()
+                        known = None
+                    known = known or _read_group(f"{folder}/part={part}/group={groups.group}")
+                    encoded.append(_joined(groups.number(text.as_py()), *known))
+                offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(encoded))], [*rows.schema.names, "ids"])
 
     return assemble
 
 
-def _by_library(model: SentencePieceProcessor, word: str) -> bytes:
-    spaces = len(word) - len(word.lstrip(SPACE))
-    if not spaces:  # the library puts a space before every text; a line break keeps it apart
-        return np.array(model.encode("\n" + word)[2:], np.int32).tobytes()
-    return np.array(model.encode(word[1:].replace(SPACE, " ")), np.int32).tobytes()
+def _joined(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The ids of the numbered words, one after the other."""
+    lengths = sizes[numbers]
+    before = np.cumsum(lengths) - lengths
+    return ids[np.arange(lengths.sum()) + np.repeat(starts[numbers] - before, lengths)]
+
+
+def _by_library(model: SentencePieceProcessor, word: str) -> list[int]:
+    # The library puts a space before every text; a line break keeps it apart.
+    return model.encode(word[1:]) if word[0] == " " else model.encode("\n" + word)[2:]
 
 
-def _read_dictionary(folder: str, part: int) -> dict[str, bytes]:
-    """The words of one partition with their ids as bytes."""
-    store, path = fs.FileSystem.from_uri(f"{folder}/part={part}")
-    known: dict[str, bytes] = {}
-    for file in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        if file.path.endswith(".parquet"):
-            with store.open_input_file(file.path) as source:
-                for batch in pq.ParquetFile(source).iter_batches():
-                    ids = batch["ids"]
-                    raw, ends = ids.flatten().to_numpy().astype(np.int32).tobytes(), np.cumsum(pc.list_value_length(ids)) * 4
-                    known.update((w, raw[a:b]) for w, a, b in zip(batch["word"].to_pylist(), [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
-    return known
+def _read_group(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each number of a group, where its ids start and how many there are; and all ids."""
+    store, path = fs.FileSystem.from_uri(uri)
+    found = [file.path for file in store.get_file_info(fs.FileSelector(path, allow_not_found=True)) if file.path.endswith(".parquet")]
+    numbers, sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for name in found:
+        with store.open_input_file(name) as source:
+            for batch in pq.ParquetFile(source).iter_batches(columns=["number", "ids"]):
+                numbers.append(batch["number"].to_numpy())
+                sizes.append(pc.list_value_length(batch["ids"]).to_numpy())
+                ids.append(batch["ids"].flatten().to_numpy())
+    order, lengths = np.concatenate(numbers), np.concatenate(sizes)
+    by_number = np.zeros((2, len(order)), np.int64)
+    by_number[:, order] = np.cumsum(lengths) - lengths, lengths
+    return *by_number, np.concatenate(ids)
 
 
 def encode_texts(docs: DataFrame, model_path: str, rule: str = "merges") -> DataFrame:
@@ -177,17 +236,22 @@ def encode_texts(docs: DataFrame, model_path: str, rule: str = "merges") -> Data
 
     Returns one row per input row: ``doc_id``, ``text`` and ``ids``. A null or empty text has no ids.
     ``model_path`` must be readable on every executor. ``docs`` is read twice and has to give the same
-    partitions both times, as a stored table does; a word missing from its partition's
-    dictionary fails the job. Repeated rows are encoded like any other; an empty table gives no rows.
+    partitions, in the same order, both times, as a stored table does. Repeated rows are encoded like
+    any other; an empty table gives no rows.
     """
     model = SentencePieceProcessor(model_file=model_path)
     read, folder = docs.select("doc_id", "text"), f"{work_dir(docs.sparkSession, 'pieces')}/words"
-    words = saved(read.mapInArrow(_distinct_words, "part int, word string"), "words")
-    bytes_first = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    encoded = saved(encode_words(words.select("word").distinct(), piece_table(docs.sparkSession, model), bytes_first, rule), "encoded-words")
-    words.join(encoded, "word").repartition("part").write.partitionBy("part").parquet(folder)
+    words = saved(read.mapInArrow(_distinct_words(model_path), "part int, group int, number int, word string, ids array<int>"), "words")
+    groups = words.select("part", "group").distinct().count()
+    byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+    key = ("part", "group", "file", "number")
+    spread = words.filter("word IS NOT NULL").select(
+        "part", "group", (F.col("number") % _GROUP_FILES).alias("file"), "number", F.translate("word", " ", SPACE).alias("word"),
+    ).repartition(max(1, groups) * _GROUP_FILES, *key[:3])
+    encoded = encode_words(spread, piece_table(docs.sparkSession, model), byte_ids, rule, key).drop("file")
+    encoded.union(words.filter("word IS NULL").select("part", "group", "number", "ids")).write.partitionBy("part", "group").parquet(folder)
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in read.schema)
-    return read.mapInArrow(_assemble(folder, model_path), f"{types}, ids array<int>")
+    return read.mapInArrow(_assemble(folder), f"{types}, ids array<int>")
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
