@@ -48,7 +48,8 @@ LONGEST_WORD = 200
 _BITS = 62
 
 _GROUP_WORDS = 1 << 20
-_GROUP_FILES = 4
+# A group's lattice is folded in this many parts, small enough to be sorted in memory.
+_GROUP_PARTS = 32
 
 
 def _constant(values: list) -> Column:
@@ -244,12 +245,13 @@ def encode_texts(docs: DataFrame, model_path: str, rule: str = "merges") -> Data
     words = saved(read.mapInArrow(_distinct_words(model_path), "part int, group int, number int, word string, ids array<int>"), "words")
     groups = words.select("part", "group").distinct().count()
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    key = ("part", "group", "file", "number")
+    key = ("part", "group", "slice", "number")
     spread = words.filter("word IS NOT NULL").select(
-        "part", "group", (F.col("number") % _GROUP_FILES).alias("file"), "number", F.translate("word", " ", SPACE).alias("word"),
-    ).repartition(max(1, groups) * _GROUP_FILES, *key[:3])
-    encoded = encode_words(spread, piece_table(docs.sparkSession, model), byte_ids, rule, key).drop("file")
-    encoded.union(words.filter("word IS NULL").select("part", "group", "number", "ids")).write.partitionBy("part", "group").parquet(folder)
+        "part", "group", (F.col("number") % _GROUP_PARTS).alias("slice"), "number", F.translate("word", " ", SPACE).alias("word"),
+    ).repartition(max(1, groups) * _GROUP_PARTS, *key[:3])
+    encoded = encode_words(spread, piece_table(docs.sparkSession, model), byte_ids, rule, key).drop("slice")
+    encoded.union(words.filter("word IS NULL").select("part", "group", "number", "ids")).write.partitionBy("part", "group").parquet(
+        folder, compression="zstd")
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in read.schema)
     return read.mapInArrow(_assemble(folder), f"{types}, ids array<int>")
 
