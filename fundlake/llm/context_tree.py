@@ -14,6 +14,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from fundlake.llm.words import split_words
+
 DEPTH = 6
 BITS = 8
 
@@ -26,23 +28,48 @@ def mask(depth: int) -> int:
     return (1 << 8 * depth) - 1
 
 
-def byte_contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, byte and word index of every byte of the ``words`` (binary), each ended by a space.
+def byte_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, byte and text index of every byte of the ``texts``: their words, each ended by a space, and a line break."""
+    words, text = split_words(texts)
+    return word_contexts(words, text, len(texts))
 
-    The word ``\\n`` stands for the end of a text and has no space after it.
-    """
-    words = words.cast(pa.large_binary())
-    lengths = np.diff(np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)) if len(words) else np.zeros(0, np.int64)
-    joined = np.frombuffer(b" ".join(words.to_pylist()) + b" ", np.uint8) if len(words) else np.zeros(0, np.uint8)
-    word = np.repeat(np.arange(len(words)), lengths + 1)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
-    context = np.zeros(len(word), np.int64)
+
+def word_contexts(words: pa.Array, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for ``n`` texts from their words and the text that each is from, as ``split_words`` gives them."""
+    bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1) if len(words) else np.zeros(1, np.int64)
+    lengths = np.diff(bounds)
+    starts = bounds[:-1] + np.arange(len(words)) + text
+    sizes = np.bincount(text, lengths + 1, n).astype(np.int64) + 1
+    joined = np.full(sizes.sum(), 0x20, np.uint8)
+    ends = np.cumsum(sizes) - 1
+    joined[ends] = 0x0A
+    joined[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:bounds[-1]]
+    context = np.zeros(len(joined), np.int64)
     for back in range(1, DEPTH + 1):
-        before = np.zeros(len(word), np.int64)
-        before[back:] = joined[:-back]
-        context |= np.where(place >= back, before, 0) << 8 * (back - 1)
-    real = ~((joined == 0x20) & (context == 0x0A))  # the space after an end of text
-    return context[real], joined[real], word[real]
+        context[back:] |= joined[:-back].astype(np.int64) << 8 * (back - 1)
+    first = np.sort(np.concatenate([starts, ends]))
+    for place in range(DEPTH):
+        at = first[np.diff(first, append=len(joined)) > place] + place
+        context[at] &= mask(place)
+    return context, joined, np.repeat(np.arange(n), sizes)
+
+
+def count_nodes(grams: np.ndarray, n: np.ndarray, first: int) -> list[np.ndarray]:
+    """Depth, name, zeros and ones of all nodes from depth ``first`` down, from how often each ``context << 8 | byte`` occurs."""
+    context, byte = grams & ~0xFF, grams & 0xFF
+    names = np.concatenate([context | 1 << bit | byte >> BITS - bit for bit in range(BITS)])
+    one = np.concatenate([byte >> BITS - 1 - bit & 1 for bit in range(BITS)])
+    zeros, ones, levels = np.tile(n, BITS) * (1 - one), np.tile(n, BITS) * one, []
+    for depth in range(DEPTH, first - 1, -1):
+        names, which = np.unique(shorten(names, depth), return_inverse=True)
+        zeros, ones = np.bincount(which, zeros, len(names)), np.bincount(which, ones, len(names))
+        levels.append((np.full(len(names), depth), names, zeros, ones))
+    return [np.concatenate(column) for column in zip(*levels, strict=True)]
+
+
+def shorten(names: np.ndarray, depth: int) -> np.ndarray:
+    """The names of the nodes at ``depth`` above those named."""
+    return names & (mask(depth) << _NODE_BITS | (1 << _NODE_BITS) - 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -58,48 +85,66 @@ def kt_log_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """The weighted trees: for every node, the chance of a one when it is the deepest that matches."""
+    """The weighted trees: for every node, the chance of a one when it is the deepest that matches.
+
+    A tree may be held in parts: an upper one, and lower ones that each have all nodes under some
+    of its deepest nodes.
+    """
 
-    def __init__(self, depths: np.ndarray, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
+    def __init__(self, depths: np.ndarray, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, first: int = 0, last: int = DEPTH,
+                 children: np.ndarray | None = None, above: ContextTree | None = None) -> None:
         """Takes each node's depth, name (``context << 8 | place``) and counts.
 
-        Whatever a node has seen beyond its listed children is one more child, the rest.
+        Whatever a node has seen beyond its listed children is one more child, the rest. An upper
+        part ends at depth ``last``; ``children`` has the ``held`` sums of the lower parts, a column for each
+        node given. A lower part starts at depth ``first``, under the part ``above``.
         """
-        self.names, counts = [], []
-        for depth in range(DEPTH + 1):
+        self.first, self.above, self.names, counts = first, above, [], []
+        for depth in range(first, last + 1):
             at = np.flatnonzero(depths == depth)
             at = at[np.argsort(names[at])]
             self.names.append(names[at])
             counts.append(np.stack([zeros[at], ones[at]]).astype(float))
-
-        parents = [None] + [np.searchsorted(self.names[d - 1], self._shorten(self.names[d], d - 1)) for d in range(1, DEPTH + 1)]
-        stops, rests, weighted = [None] * (DEPTH + 1), [None] * (DEPTH + 1), None
-        for depth in range(DEPTH, -1, -1):
-            own, n = kt_log_probability(*counts[depth]), len(self.names[depth])
-            rest, below, has_children = counts[depth].copy(), np.zeros(n), np.zeros(n, bool)
-            if depth < DEPTH and len(parents[depth + 1]):
-                up = parents[depth + 1]
-                rest -= np.stack([np.bincount(up, c, n) for c in counts[depth + 1]])
-                below = np.bincount(up, weighted, n)
-                has_children[up] = True
-            below += kt_log_probability(*rest)
-            weighted = np.where(has_children, np.logaddexp(own, below) - np.log(2), own)
-            stops[depth] = np.where(has_children, np.exp(own - np.log(2) - weighted), 1.0)
-            rests[depth] = (rest[1] + 0.5) / (rest.sum(axis=0) + 1)
-
-        self.ones, mixed, left = [], np.zeros(1), np.ones(1)
-        for depth in range(DEPTH + 1):
-            if depth:
-                mixed, left = mixed[parents[depth]], left[parents[depth]]
-            else:
-                mixed, left = np.zeros(len(self.names[0])), np.ones(len(self.names[0]))
-            estimate = (counts[depth][1] + 0.5) / (counts[depth].sum(axis=0) + 1)
-            mixed, left = mixed + left * stops[depth] * estimate, left * (1 - stops[depth])
-            self.ones.append(mixed + left * rests[depth])
-
-    @staticmethod
-    def _shorten(names: np.ndarray, depth: int) -> np.ndarray:
-        return names & (mask(depth) << _NODE_BITS | (1 << _NODE_BITS) - 1)
+        below = np.zeros((3, len(at))) if children is None else children[:, at]
+
+        levels = range(len(counts))
+        parents = [None] + [np.searchsorted(self.names[k - 1], shorten(self.names[k], first + k - 1)) for k in levels[1:]]
+        stops, rests = [None] * len(counts), [None] * len(counts)
+        for k in reversed(levels):
+            own, rest = kt_log_probability(*counts[k]), counts[k] - below[:2]
+            has_children = below[:2].sum(axis=0) > 0
+            weighted = np.where(has_children, np.logaddexp(own, below[2] + kt_log_probability(*rest)) - np.log(2), own)
+            stops[k] = np.where(has_children, np.exp(own - np.log(2) - weighted), 1.0)
+            rests[k] = (rest[1] + 0.5) / (rest.sum(axis=0) + 1)
+            #: Zeros, ones and log probability of each of the first nodes, which their parents sum up.
+            self.held = np.stack([*counts[k], weighted])
+            if k:
+                below = np.stack([np.bincount(parents[k], c, len(self.names[k - 1])) for c in self.held])
+
+        self.ones, mixed, left = [], np.zeros(len(self.names[0])), np.ones(len(self.names[0]))
+        if above:
+            at = np.searchsorted(above.names[-1], shorten(self.names[0], first - 1))
+            mixed, left = above.mixed[at], above.left[at]
+        for k in levels:
+            if k:
+                mixed, left = mixed[parents[k]], left[parents[k]]
+            estimate = (counts[k][1] + 0.5) / (counts[k].sum(axis=0) + 1)
+            mixed, left = mixed + left * stops[k] * estimate, left * (1 - stops[k])
+            self.ones.append(mixed + left * rests[k])
+        self.mixed, self.left = mixed, left
+
+    def _chances(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of a one at each node of full depth, and which of them match down to the last level."""
+        one, open_ = self.above._chances(names) if self.above else (np.full(len(names), 0.5), np.arange(len(names)))
+        for k, known in enumerate(self.names):
+            if not len(known):
+                return one, open_[:0]
+            wanted = shorten(names[open_], self.first + k)
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            match = known[at] == wanted
+            open_ = open_[match]
+            one[open_] = self.ones[k][at[match]]
+        return one, open_
 
     def log10(self, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Log10 probability of each byte after its context."""
@@ -107,20 +152,7 @@ class ContextTree:
         following = following.astype(np.int64)
         for bit in range(BITS):
             names = contexts << _NODE_BITS | 1 << bit | following >> (BITS - bit)
-            one, open_ = np.full(len(names), 0.5), np.arange(len(names))
-            for depth in range(DEPTH + 1):
-                if not len(self.names[depth]):
-                    break
-                wanted = self._shorten(names[open_], depth)
-                at = np.minimum(np.searchsorted(self.names[depth], wanted), len(self.names[depth]) - 1)
-                match = self.names[depth][at] == wanted
-                open_ = open_[match]
-                one[open_] = self.ones[depth][at[match]]
+            new = np.diff(names, prepend=-1) != 0  # bytes in order share most of their nodes
+            one = self._chances(names[new])[0][np.cumsum(new) - 1]
             total += np.log10(np.where(following >> (BITS - 1 - bit) & 1, one, 1 - one))
         return total
-
-
-def score_words(trees: list[ContextTree], contexts: np.ndarray, following: np.ndarray, word: np.ndarray, n: int) -> list[np.ndarray]:
-    """Log10 probability of ``n`` words with the space after them, by tree, from their ``byte_contexts``."""
-    grams, which = np.unique(contexts << 8 | following, return_inverse=True)
-    return [np.bincount(word, tree.log10(grams >> 8, grams & 0xFF)[which], n) for tree in trees]
