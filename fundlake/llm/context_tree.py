@@ -1,12 +1,11 @@
-"""Context-tree weighting over the bytes of words, from counts.
+"""Context-tree weighting over the bytes of texts, from counts.
 
 A byte is eight binary decisions, each a node of a binary tree over byte values. Every such
-node has a context tree of its own, over the bytes that precede in the word. A tree node
+node has a context tree of its own, over the bytes that precede in the text. A tree node
 holds how often its decision went either way and gives a Krichevsky-Trofimov estimate; the
 weighting mixes the estimates of all depths by how well each would have coded the counts.
 
-Contexts never reach over the start of a word, so a word's code length is the same wherever it
-stands. A missing byte before the start counts as zero.
+Contexts reach back over earlier words. A missing byte before the start of a text counts as zero.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def word_contexts(words: pa.Array, text: np.ndarray, n: int) -> tuple[np.ndarray
     context = np.zeros(len(joined), np.int64)
     for back in range(1, DEPTH + 1):
         context[back:] |= joined[:-back].astype(np.int64) << 8 * (back - 1)
-    first = np.sort(np.concatenate([starts, ends]))
+    first = ends + 1 - sizes
     for place in range(DEPTH):
         at = first[np.diff(first, append=len(joined)) > place] + place
         context[at] &= mask(place)
