@@ -16,13 +16,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 _INDEX_BITS = 33
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written as a Parquet table in the session's shared folder and read back.
 
     Cuts the lineage, so a lost executor costs no recomputation of earlier steps.
     """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,7 +12,8 @@ them into a path:
 Characters that no piece covers become one piece per byte. The words of a partition are numbered in
 the order in which they first occur, and a new numbering starts once a group of words is full. Each
 group is encoded by itself and read back by number, so texts are never shuffled, no word gathers
-rows from everywhere, and a task holds one group at a time.
+rows from everywhere, and a task holds one group at a time. Texts are stored with their group and
+word numbers, so the ids do not depend on how a later read splits the files.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from fundlake.llm.common import saved
@@ -133,10 +136,7 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int], rule:
 
 
 class _WordGroups:
-    """Numbers the words of a partition's texts, in groups of about ``_GROUP_WORDS`` distinct ones.
-
-    Groups end between texts, so the same texts in the same order always give the same numbers.
-    """
+    """Numbers the words of a partition's texts, in groups of about ``_GROUP_WORDS`` distinct ones, which end between texts."""
 
     def __init__(self) -> None:
         self.group = -1
@@ -156,9 +156,15 @@ class _WordGroups:
         return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
 
 
-def _distinct_words(model_path: str):
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each group; those too long for the lattice come with their ids."""
+def _number_words(model_path: str, schema: pa.Schema):
+    def row_batch(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every text with its group and the ``numbers`` of its words, and the words of each group.
+
+        Words too long for the lattice come with their ids.
+        """
         part, groups = TaskContext.get().partitionId(), _WordGroups()
         model = SentencePieceProcessor(model_file=model_path)
 
@@ -166,39 +172,41 @@ def _distinct_words(model_path: str):
             words = iter(groups.numbers.items())
             while some := list(islice(words, 1 << 16)):
                 long = [len(word) > LONGEST_WORD for word, _ in some]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([part] * len(some), pa.int32()), pa.array([groups.group] * len(some), pa.int32()),
-                    pa.array([number for _, number in some], pa.int32()),
-                    pa.array([None if x else word for (word, _), x in zip(some, long, strict=True)], pa.string()),
-                    pa.array([_by_library(model, word) if x else None for (word, _), x in zip(some, long, strict=True)], pa.list_(pa.int32())),
-                ], ["part", "group", "number", "word", "ids"])
-
-        for batch in batches:
-            for text in batch["text"]:
+                yield row_batch(
+                    len(some), part=pa.array([part] * len(some)), group=pa.array([groups.group] * len(some)),
+                    number=pa.array([number for _, number in some]),
+                    word=pa.array([None if x else word for (word, _), x in zip(some, long, strict=True)], pa.string()),
+                    ids=pa.array([_by_library(model, word) if x else None for (word, _), x in zip(some, long, strict=True)], pa.list_(pa.int32())))
+
+        for rows in (part for batch in batches for part in slices(batch)):
+            group, numbers = [], []
+            for text in rows["text"]:
                 if groups.full():
                     yield from held()
                     groups.next()
-                groups.number(text.as_py())
+                numbers.append(groups.number(text.as_py()))
+                group.append(groups.group)
+            yield row_batch(len(rows), part=pa.array([part] * len(rows)), group=pa.array(group), doc_id=rows["doc_id"], text=rows["text"], numbers=_lists(numbers))
         yield from held()
 
-    return distinct
+    return number
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
 
 
 def _assemble(folder: str):
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, groups, known = TaskContext.get().partitionId(), _WordGroups(), None
-        for batch in batches:
-            for rows in slices(batch):
-                encoded = []
-                for text in rows["text"]:
-                    if groups.full():
-                        groups.next()
-                        known = None
-                    known = known or _read_group(f"{folder}/part={part}/group={groups.group}")
-                    encoded.append(_joined(groups.number(text.as_py()), *known))
-                offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(encoded))], [*rows.schema.names, "ids"])
+        place, known = None, None
+        for rows in (part for batch in batches for part in slices(batch)):
+            encoded = []
+            for part, group, numbers in zip(rows["part"].to_pylist(), rows["group"].to_pylist(), rows["numbers"], strict=True):
+                if (part, group) != place:
+                    place, known = (part, group), None
+                    known = _read_group(f"{folder}/part={part}/group={group}")
+                encoded.append(_joined(numbers.values.to_numpy(), *known))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text"], _lists(encoded)], ["doc_id", "text", "ids"])
 
     return assemble
 
@@ -236,13 +244,15 @@ def encode_texts(docs: DataFrame, model_path: str, rule: str = "merges") -> Data
     """Add the piece ids of every text.
 
     Returns one row per input row: ``doc_id``, ``text`` and ``ids``. A null or empty text has no ids.
-    ``model_path`` must be readable on every executor. ``docs`` is read twice and has to give the same
-    partitions, in the same order, both times, as a stored table does. Repeated rows are encoded like
-    any other; an empty table gives no rows.
+    ``model_path`` must be readable on every executor. ``docs`` is read once. Repeated rows are encoded
+    like any other; an empty table gives no rows.
     """
     model = SentencePieceProcessor(model_file=model_path)
     read, folder = docs.select("doc_id", "text"), f"{work_dir(docs.sparkSession, 'pieces')}/words"
-    words = saved(read.mapInArrow(_distinct_words(model_path), "part int, group int, number int, word string, ids array<int>"), "words")
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in read.schema)
+    numbered = StructType.fromDDL(f"part int, group int, number int, word string, ids array<int>, {types}, numbers array<int>")
+    stored = saved(read.mapInArrow(_number_words(model_path, to_arrow_schema(numbered)), numbered), "words", "zstd")
+    words = stored.filter("number IS NOT NULL").select("part", "group", "number", "word", "ids")
     groups = words.select("part", "group").distinct().count()
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     key = ("part", "group", "slice", "number")
@@ -252,8 +262,7 @@ def encode_texts(docs: DataFrame, model_path: str, rule: str = "merges") -> Data
     encoded = encode_words(spread, piece_table(docs.sparkSession, model), byte_ids, rule, key).drop("slice")
     encoded.union(words.filter("word IS NULL").select("part", "group", "number", "ids")).write.partitionBy("part", "group").parquet(
         folder, compression="zstd")
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in read.schema)
-    return read.mapInArrow(_assemble(folder), f"{types}, ids array<int>")
+    return stored.filter("numbers IS NOT NULL").select("part", "group", *read.columns, "numbers").mapInArrow(_assemble(folder), f"{types}, ids array<int>")
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
