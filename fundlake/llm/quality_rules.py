@@ -37,6 +37,8 @@ FARTHEST = 35.0      # squared distance; five normal rates exceed it once in 600
 
 # Groups with fewer documents share one estimate with the other small sources of their language.
 LEAST_DOCS = 100
+# The group of what is left over from languages with few documents. Other names start with "=" or a space, or are empty.
+REST = "rest"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _IS_CAPITAL = np.isin(np.arange(256), range(65, 91))
@@ -103,19 +105,34 @@ def _groups(counted: DataFrame) -> DataFrame:
     cells = saved(counted.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n")), "sources")
     few = F.col("_n") < LEAST_DOCS
     pools = cells.filter(few).groupBy("_lang").agg(F.sum("_n").alias("_pool"))
-    group = F.when(~few, F.concat("_lang", F.lit(" "), "_source")).when(F.col("_pool") >= LEAST_DOCS, F.col("_lang")).otherwise("")
-    return saved(cells.join(pools, "_lang", "left").select("_lang", "_source", group.alias("_group")), "groups")
+    group = F.when(~few, F.concat("_lang", F.lit(" "), "_source")).when(F.col("_pool") >= LEAST_DOCS, F.col("_lang")).otherwise(REST)
+    return saved(cells.join(pools, "_lang", "left").select("_lang", "_source", group.alias("_group"), "_n"), "groups")
+
+
+def _judging(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """The vectors that each ``_group`` is estimated from: its own, or all where the ``REST`` has too few."""
+    rows = vectors.join(groups, ["_lang", "_source"]).select("_group", "_x")
+    rest = groups.filter(F.col("_group") == REST).agg(F.sum("_n")).first()[0] or 0
+    if 0 < rest < LEAST_DOCS:
+        rows = rows.filter(F.col("_group") != REST).union(vectors.select(F.lit(REST), "_x"))
+    return saved(rows, "rates")
 
 
 def central_estimates(rows: DataFrame, most_steps: int = 8) -> DataFrame:
-    """The MCD estimate of each ``_group`` from its vectors ``_x``, with ``_scale``, its distance unit."""
-    spread = rows.groupBy("_group").agg(*[
+    """The MCD estimate of each ``_group`` from its vectors ``_x``, with ``_scale``, its distance unit.
+
+    A group of under ``LEAST_DOCS`` vectors has its median and the least spreads instead.
+    """
+    spread = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"), *[
         F.percentile_approx(F.col("_x")[i], [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i in range(SIZE)])
-    variances = [F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i] ** 2 for i in range(SIZE)]
-    estimates = saved(spread.select(
+    few = F.col("_n") < LEAST_DOCS
+    variances = [F.when(few, 0.0).otherwise(F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349, 2)) + LEAST_SPREAD[i] ** 2
+                 for i in range(SIZE)]
+    first = saved(spread.select(
         "_group", F.array(*[F.col(f"_q{i}")[1] for i in range(SIZE)]).alias("_mean"),
         F.array(*[1 / variances[i] if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)]).alias("_inverse"),
-        F.lit(float("inf")).alias("_det")), "estimates")
+        F.lit(float("inf")).alias("_det"), few.alias("_few")), "estimates")
+    estimates = first.filter("NOT _few").drop("_few")
     for _ in range(most_steps):
         measured = rows.join(estimates, "_group").select("_group", "_x", _distance().alias("_d"))
         bounds = saved(measured.groupBy("_group").agg(F.percentile_approx("_d", CENTRAL_SHARE, 1000).alias("_bound")), "bounds")
@@ -130,8 +147,11 @@ def central_estimates(rows: DataFrame, most_steps: int = 8) -> DataFrame:
         if settled:
             break
     middle = rows.join(estimates, "_group").groupBy("_group").agg(
-        F.percentile_approx(_distance(), 0.5, 1000).alias("_middle"), F.count(F.lit(1)).alias("_n"))
-    return saved(estimates.join(middle.filter(F.col("_n") >= LEAST_DOCS), "_group").withColumn("_scale", F.greatest(F.col("_middle") / CHI2_MEDIAN, F.lit(1.0))), "estimates")
+        F.percentile_approx(_distance(), 0.5, 1000).alias("_middle"))
+    scale = F.greatest(F.col("_middle") / CHI2_MEDIAN, F.lit(1.0)).alias("_scale")
+    columns = ["_group", "_mean", "_inverse"]
+    return saved(estimates.join(middle, "_group").select(*columns, scale).union(
+        first.filter("_few").select(*columns, F.lit(1.0))), "estimates")
 
 
 def quality_verdicts(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
@@ -142,7 +162,8 @@ def quality_verdicts(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
     ``base_failed`` (under 50 words, or more than half of the words in repeated runs of three);
     ``distance`` (squared, null where the base rules already failed); ``kept``. A text that is
     null or has no words fails the base rules. A null language or source is a group of its own.
-    Where even the pooled small groups have under 100 documents, only the base rules decide.
+    Where even the pooled small groups have under 100 documents, they are judged by the estimate over
+    all documents, or by the median and the least spreads if those are under 100 as well.
     """
     label = [F.coalesce(F.concat(F.lit("="), F.col(f"doc.{c}")), F.lit("")).alias(f"_{c}") for c in ("lang", "source")]
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -151,7 +172,7 @@ def quality_verdicts(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
 
     vectors = saved(counted.filter("NOT base_failed").select("_lang", "_source", "_x"), "rates")
     groups = _groups(vectors)
-    estimates = central_estimates(saved(vectors.join(groups, ["_lang", "_source"]).select("_group", "_x"), "rates"))
+    estimates = central_estimates(_judging(vectors, groups))
     # One row per language and source.
     judges = saved(groups.join(estimates, "_group"), "judges")
     distance = F.when(~F.col("base_failed"), _distance() / F.col("_scale"))
