@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import quality_classifier
 from fundlake.llm.exact_dedup import exact_duplicates
+from fundlake.llm.html_text import extract_text
 from fundlake.llm.lm_scoring import language_model_scores
 from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_dedup import near_duplicates
+from fundlake.llm.phrases import collocations
 from fundlake.llm.quality_rules import quality_verdicts
 from fundlake.llm.sentencepiece_codec import decode_ids, encode_texts
 from fundlake.llm.sharding import assign_shards
 from fundlake.llm.token_files import packed_tokens
 from fundlake.llm.warc import archived_pages
+from fundlake.llm.whitening import whitened_embeddings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +80,18 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, as read back from WARC archives."""
     return archived_pages(_table(spark, folder, "pages"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in decorrelated coordinates of unit variance."""
+    return whitened_embeddings(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that occur together far more often than by chance."""
+    return collocations(_table(spark, folder, "documents"))
