@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions import parse_decimal, parse_iso_date
 from fundlake.operators.common import latest_by
-from fundlake.sources.payloads import first_group_records, is_json, parse_body
+from fundlake.sources.payloads import parsed_responses
 
 KEY = ["scheme_code", "nav_date"]
 
@@ -48,7 +48,26 @@ def series_bounds(clean: DataFrame) -> DataFrame:
     )
 
 
+def updated_bounds(bounds: DataFrame, changes: DataFrame) -> DataFrame:
+    """``series_bounds`` after ``changes``: one row per scheme and date, ``is_new`` where the date had no price before.
+
+    Equals counting the changed history anew, but reads only the summary and the changes.
+    """
+    first, last, count = "first_date", "last_date", "row_count"
+    changed = series_bounds(changes).drop(count).join(changes.groupBy("scheme_code").agg(F.count_if("is_new").alias(count)), "scheme_code")
+    new = changed.select("scheme_code", *[F.col(c).alias(f"_{c}") for c in changed.columns[1:]])
+
+    def outer(side: str, is_further: Column) -> list[Column]:
+        take_new = F.col(f"{side}_date").isNull() | F.coalesce(is_further, F.lit(False))
+        return [F.when(take_new, F.col(f"_{side}_{c}")).otherwise(F.col(f"{side}_{c}")).alias(f"{side}_{c}") for c in ("date", "nav")]
+
+    return bounds.join(new, "scheme_code", "full_outer").select(
+        "scheme_code", *outer("first", F.col(f"_{first}") <= F.col(first)), *outer("last", F.col(f"_{last}") >= F.col(last)),
+        (F.coalesce(count, F.lit(0)) + F.coalesce(f"_{count}", F.lit(0))).alias(count))
+
+
 def last_dates(clean: DataFrame) -> DataFrame:
+    """Each scheme's last date; the rows need not be deduplicated."""
     return clean.groupBy("scheme_code").agg(F.max("nav_date").alias("last_date"))
 
 
@@ -80,31 +99,24 @@ def history_clean(records: DataFrame, keep_window: bool = False) -> DataFrame:
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
-    """Responses and records that give no price, with the reason.
+    """Responses and records that give no price, with the reason; see ``response_rejects``."""
+    return response_rejects(parsed_responses(payloads))
 
-    Payload level (``record_pos`` null): ``no_body``, ``bad_json``,
-    ``no_records``. Record level: ``bad_date``, else ``bad_nav``. Records of a
-    second NAV group are ignored.
+
+def response_rejects(parsed: DataFrame) -> DataFrame:
+    """What of ``parsed_responses`` gives no price, with the reason.
+
+    Response level (``record_pos`` null): ``no_body``, ``bad_json``, ``no_records``. Record level: ``bad_date``, else
+    ``bad_nav``. Records of a second NAV group are ignored.
     """
-    parsed = payloads.select(
-        "payload_id", "scheme_code", "body",
-        is_json(F.col("body")).alias("_valid"),
-        first_group_records(parse_body(F.col("body"))).alias("_recs"),
-    )
-    payload_reason = (F.when(F.col("body").isNull(), "no_body")
-                      .when(~F.col("_valid"), "bad_json")
-                      .when(F.coalesce(F.size("_recs"), F.lit(0)) <= 0, "no_records"))
-    level1 = (parsed.select("payload_id", F.lit(None).cast("int").alias("record_pos"), "scheme_code",
-                            payload_reason.alias("reason"))
-              .where(F.col("reason").isNotNull()))
-    recs = (parsed.where(F.size("_recs") > 0)
-            .select("payload_id", "scheme_code", F.posexplode("_recs").alias("record_pos", "rec")))
-    record_reason = (F.when(parse_iso_date(F.col("rec.date")).isNull(), "bad_date")
-                     .when(parse_decimal(F.col("rec.nav")).isNull(), "bad_nav"))
-    level2 = (recs.select("payload_id", F.col("record_pos").cast("int").alias("record_pos"), "scheme_code",
-                          record_reason.alias("reason"))
-              .where(F.col("reason").isNotNull()))
-    return level1.unionByName(level2)
+    def reject(record: Column, pos: Column) -> Column:
+        reason = F.when(parse_iso_date(record["date"]).isNull(), "bad_date").when(parse_decimal(record["nav"]).isNull(), "bad_nav")
+        return F.struct(pos.cast("int").alias("record_pos"), reason.alias("reason"))
+
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("record_pos"), F.col("problem").alias("reason")))
+    records = F.filter(F.transform("records", reject), lambda found: found["reason"].isNotNull())
+    rejects = F.when(F.col("problem").isNotNull(), whole).otherwise(records)
+    return parsed.select("payload_id", "scheme_code", F.inline(rejects)).select("payload_id", "record_pos", "scheme_code", "reason")
 
 
 def history_union(scanned: DataFrame, landed: DataFrame) -> DataFrame:
@@ -132,7 +144,8 @@ def overlay(base: DataFrame, winners: DataFrame) -> DataFrame:
     small side to move when the base is already partitioned on the key.
     """
     keep = base.select(*KEY, "nav").join(winners.select(*KEY), KEY, "left_anti")
-    return keep.unionByName(winners.select(*KEY, "nav"))
+    # In this order the union keeps the buckets of a base whose codes a later step filters.
+    return winners.select(*KEY, "nav").unionByName(keep)
 
 
 def backfill_merge(clean: DataFrame, landed: DataFrame) -> DataFrame:
@@ -146,9 +159,12 @@ def backfill_merge(clean: DataFrame, landed: DataFrame) -> DataFrame:
     return overlay(clean, winners)
 
 
-def snapshot_append(clean: DataFrame, quotes: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
-    """The history plus each quote that is 1..max_gap days after its scheme's last date."""
-    return clean.select(*KEY, "nav").unionByName(appendable_quotes(last_dates(clean), quotes, max_gap))
+def snapshot_append(clean: DataFrame, quotes: DataFrame, max_gap: int = MAX_GAP_DAYS, bounds: DataFrame | None = None) -> DataFrame:
+    """The history plus each quote that is 1..max_gap days after its scheme's last date.
+
+    ``bounds`` are the last dates, where they are known without counting ``clean``.
+    """
+    return clean.select(*KEY, "nav").unionByName(appendable_quotes(last_dates(clean) if bounds is None else bounds, quotes, max_gap))
 
 
 def appendable_quotes(bounds: DataFrame, quotes: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:

@@ -227,7 +227,7 @@ def publish_reconcile(published: DataFrame, attached: DataFrame, registry: DataF
     """
     lo, hi = F.lit(from_date).cast("date"), F.lit(to_date).cast("date")
     in_range = F.col("nav_date").between(lo, hi)
-    expected = (attached.where(in_range).select("isin", "nav_date", "nav").distinct()
+    expected = (attached.where(in_range).select("isin", "nav_date", "nav")
                 .join(registry.select("isin"), "isin", "left_semi")
                 .groupBy("isin", "nav_date").agg(
                     F.max("nav").alias("expected_nav"), F.min("nav").alias("_exp_min")))

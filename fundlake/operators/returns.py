@@ -176,11 +176,11 @@ def scheme_returns(clean: DataFrame) -> DataFrame:
 def returns_report(master: DataFrame, clean: DataFrame) -> DataFrame:
     """One 22-column row per master row whose code has a history.
 
-    Metrics are computed once per scheme and joined to the master list, so
+    Metrics are computed once per tracked scheme and joined to the master list, so
     rows sharing a code repeat its metrics. ``master`` is ``master_scan`` rows.
     """
-    metrics = scheme_returns(clean)
     tracked = master.where(F.col("scheme_code").isNotNull()).select("isin", "scheme_name", "scheme_code")
+    metrics = scheme_returns(clean.join(tracked.select("scheme_code"), "scheme_code", "left_semi"))
     return tracked.join(metrics, "scheme_code", "inner").select(*REPORT_COLUMNS)
 
 

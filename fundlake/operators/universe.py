@@ -115,11 +115,13 @@ def master_code_conflicts(master: DataFrame, code_map: DataFrame) -> DataFrame:
 
 
 def refresh_master(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Master list rebuilt from registered ISINs of the snapshot, sorted by name.
+    """Master list rebuilt from ``registered_lines``, numbered by ``pos`` in code-point name order."""
+    return global_positions(registered_lines(lines, registry), ["scheme_name", "isin", "line_no"]).select(
+        "pos", "isin", "scheme_code", "scheme_name")
 
-    Payout ISIN first, else reinvestment ISIN; one row per matching line,
-    numbered by ``pos`` in code-point name order.
-    """
+
+def registered_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Snapshot lines with a registered ISIN, in no order: payout ISIN first, else reinvestment ISIN."""
     f = split_fields(F.col("line"))
     parts = lines.select("line_no", f.alias("f")).where(F.size("f") >= 6).select(
         "line_no",
@@ -128,12 +130,10 @@ def refresh_master(lines: DataFrame, registry: DataFrame) -> DataFrame:
     reg = registry.select("isin").where(F.col("isin").isNotNull()).distinct()
     pay = reg.select(F.col("isin").alias("_pay"))
     rei = reg.select(F.col("isin").alias("_rei"))
-    matched = (parts.join(pay, parts["payout"] == pay["_pay"], "left")
-               .join(rei, parts["reinvest"] == rei["_rei"], "left")
-               .select(F.coalesce("_pay", "_rei").alias("isin"), "scheme_code", "scheme_name", "line_no")
-               .where(F.col("isin").isNotNull()))
-    return global_positions(matched, ["scheme_name", "isin", "line_no"]).select(
-        "pos", "isin", "scheme_code", "scheme_name")
+    return (parts.join(pay, parts["payout"] == pay["_pay"], "left")
+            .join(rei, parts["reinvest"] == rei["_rei"], "left")
+            .select(F.coalesce("_pay", "_rei").alias("isin"), "scheme_code", "scheme_name", "line_no")
+            .where(F.col("isin").isNotNull()))
 
 
 def registry_unmatched(registry: DataFrame, refreshed: DataFrame) -> DataFrame:

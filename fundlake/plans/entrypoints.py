@@ -22,9 +22,11 @@ from fundlake.operators import publish as P
 from fundlake.operators import returns as R
 from fundlake.operators import risk as K
 from fundlake.operators import universe as U
+from fundlake.operators.common import latest_by
 from fundlake.plans import jobs as J
 from fundlake.session import work_dir
 from fundlake.sinks import export_history_csv, read_archive, write_history, write_master, write_report
+from fundlake.sinks.history_table import HistoryTable
 from fundlake.sources import (
     feed_scan as scan_feed,
     history_scan as scan_history,
@@ -195,7 +197,7 @@ def registry_unmatched(spark: SparkSession, root: str, run_date: dt.date = RUN_D
     """Registry ISINs that found no line in the rebuilt list."""
     registry = _t(spark, root, "fund_registry")
     lines = snapshot(_t(spark, root, "nav_feed_lines"), run_date)
-    return U.registry_unmatched(registry, U.refresh_master(lines, registry))
+    return U.registry_unmatched(registry, U.registered_lines(lines, registry))
 
 
 def master_stats(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -245,7 +247,8 @@ def backfill_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_append(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Whole history after appending the day's fresh quotes."""
-    return H.snapshot_append(_clean(spark, root), U.latest_quotes(_day_feed(spark, root, run_date)))
+    return H.snapshot_append(_clean(spark, root), U.latest_quotes(_day_feed(spark, root, run_date)),
+                             bounds=H.last_dates(history_scan(spark, root)))
 
 
 def update_route(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -285,6 +288,15 @@ def history_sink(spark: SparkSession, root: str) -> DataFrame:
     return H.history_sort(spark.read.parquet(f"{out}/history"))
 
 
+def history_compaction(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """History kept as a table, after the day's fresh quotes, then every landed record, then compaction."""
+    table = HistoryTable(spark, work_dir(spark, "history_table")).write(_clean(spark, root))
+    table.append(U.latest_quotes(_day_feed(spark, root, run_date)))
+    landed = H.history_clean(scan_payloads(_t(spark, root, "history_payloads")))
+    table.merge(latest_by(landed, H.KEY, H.landed_precedence(), ["nav"]))
+    return table.compact().read()
+
+
 def history_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Clean history exported as per-scheme Date,NAV CSV files and read back by file."""
     out = work_dir(spark, "history_csv")
@@ -319,6 +331,13 @@ def inception_return(spark: SparkSession, root: str) -> DataFrame:
     return R.inception_return(_clean(spark, root))
 
 
+def table_returns_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The daily run's returns report over a history kept as a bucketed table that takes the day's changes."""
+    table = HistoryTable(spark, work_dir(spark, "history_table")).write(_clean(spark, root))
+    return J.update_history_table(table, _t(spark, root, "scheme_master"), _t(spark, root, "nav_feed_lines"),
+                                  _t(spark, root, "history_payloads"), run_date, work_dir(spark, "table_returns_report"))
+
+
 def returns_report(spark: SparkSession, root: str) -> DataFrame:
     """Wide returns report of every tracked fund."""
     return R.returns_report(_master(spark, root), _clean(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import history as H
 from fundlake.operators.common import latest_by
 from fundlake.operators.publish import (
+    STATUS_ACCEPTED,
     history_attach_isin,
     nav_full_refresh,
     nav_import_stats,
@@ -37,10 +38,20 @@ from fundlake.operators.universe import (
     master_fill_codes,
     master_stats,
     refresh_master as rebuild_master,
+    registered_lines,
     registry_unmatched,
 )
 from fundlake.session import newest_version, path_exists, stage
-from fundlake.sinks import read_archive, write_history, write_master, write_report, write_table
+from fundlake.sinks import (
+    read_archive,
+    read_price_months,
+    write_history,
+    write_master,
+    write_price_months,
+    write_report,
+    write_table,
+)
+from fundlake.sinks.history_table import HistoryTable
 from fundlake.sources import feed_scan, history_scan, master_scan, payload_scan, read_report_csv, report_scan, snapshot
 
 
@@ -82,8 +93,8 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     ``history_changes`` (the changed schemes' histories sorted by code and
     date), ``missing_windows`` (requests with no
     landed payload) and the report (``report/latest`` CSV and
-    ``report/archive`` by run date; skipped when empty). The clean history
-    feeds three outputs, so it is persisted for the run.
+    ``report/archive`` by run date; skipped when empty). Last dates come from the stored
+    rows as they are; only changed and tracked schemes are deduplicated.
     """
     spark = lines.sparkSession
     feed = feed_scan(snapshot(lines, run_date)).persist()
@@ -91,10 +102,10 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     filled = stage(master_fill_codes(master, isin_code_map(feed)))
     write_master(filled, f"{out}/master")
 
-    clean = clean_history(nav_history).persist()
+    clean = clean_history(nav_history)
     try:
         quotes = latest_quotes(feed)
-        routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap,
+        routes = H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(nav_history)), quotes, run_date, max_gap,
                                 lookback_days)
         routes = write_table(routes, f"{out}/routes")
         changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
@@ -105,17 +116,35 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
         wrote = write_report(returns_report(filled, history), f"{out}/report/latest", f"{out}/report/archive",
                              run_date)
     finally:
-        clean.unpersist()
         feed.unpersist()
     if wrote:
         report = read_archive(spark, f"{out}/report/archive").where(
             F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
     else:
         report = spark.createDataFrame([], returns_report(filled, clean).schema)
-    history = H.overlay(clean_history(nav_history), changes)
     return DailyUpdate(filled, history, routes, missing, report)
 
 
+def update_history_table(table: HistoryTable, master_raw: DataFrame, lines: DataFrame, payloads: DataFrame,
+                         run_date: dt.date, out: str, max_gap: int = H.MAX_GAP_DAYS,
+                         lookback_days: int = H.LOOKBACK_DAYS) -> DataFrame:
+    """The daily run over a history that is kept as a table; returns the report of every tracked fund.
+
+    Same routes, prices and report as ``daily_update``, but routes come from the table's summary, only rows that changed are
+    written, and the report reads the history bucket by bucket. Writes ``routes`` and, if it has rows, the ``report``
+    under ``out``. A second run for the same day changes nothing.
+    """
+    feed = feed_scan(snapshot(lines, run_date))
+    filled = stage(master_fill_codes(master_scan(master_raw), isin_code_map(feed)))
+    quotes = latest_quotes(feed)
+    routes = H.update_route(H.tracked_codes(filled), table.bounds(), quotes, run_date, max_gap, lookback_days)
+    routes = write_table(routes, f"{out}/routes")
+    table.merge(H.day_changes(routes, quotes, landed_records(payloads), payloads))
+    report = returns_report(filled, table.read())
+    write_report(report, f"{out}/report/latest", f"{out}/report/archive", run_date)
+    return report
+
+
 @dataclass
 class HistoryUpdate:
     history: DataFrame
@@ -136,7 +165,7 @@ def history_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFra
     filled = master_fill_codes(master_scan(master_raw), isin_code_map(feed))
     clean = clean_history(nav_history)
     quotes = latest_quotes(feed)
-    routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date, max_gap, lookback_days)
+    routes = H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(nav_history)), quotes, run_date, max_gap, lookback_days)
     routes = write_table(routes, f"{out}/routes")
     changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
     history = H.overlay(clean, changes)
@@ -150,20 +179,16 @@ def daily_replay(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
                  out: str, max_gap: int = H.MAX_GAP_DAYS, lookback_days: int = H.LOOKBACK_DAYS) -> DataFrame:
     """Run the daily history update once per feed day, in day order, each on the previous result.
 
-    Only each day's changed rows are written (``changes/feed_date=<day>``), and
-    the last stored date per scheme is kept as the stored bounds plus those
-    changes, so a day costs the size of its feed and landed records, not of
-    the whole history. A day whose changes are already written is skipped,
-    so a stopped replay resumes at the next day. Returns the history after
-    the last day.
+    Only each day's changed rows are written (``changes/feed_date=<day>``), and each scheme's last
+    date after it (``last_dates/<day>``), from which the next day goes on. So a day costs the size of its feed and
+    landed records, not of the history or of the days before. A day whose last dates are already
+    written is skipped, so a stopped replay resumes at the next day. Returns the history after the last day.
     """
     spark = lines.sparkSession
     master = master_scan(master_raw)
-    clean = clean_history(nav_history)
-    if path_exists(spark, f"{out}/base_bounds/_SUCCESS"):
-        base_bounds = spark.read.parquet(f"{out}/base_bounds")
-    else:
-        base_bounds = write_table(H.last_dates(clean), f"{out}/base_bounds")
+    bounds_root = f"{out}/last_dates"
+    if not newest_version(spark, bounds_root):
+        write_table(H.last_dates(history_scan(nav_history)), f"{bounds_root}/0000-00-00")
     if path_exists(spark, f"{out}/landed/_SUCCESS"):
         landed = spark.read.parquet(f"{out}/landed")
     else:
@@ -172,19 +197,16 @@ def daily_replay(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     days = [r["feed_date"] for r in lines.select("feed_date").distinct().orderBy("feed_date").collect()]
     changes_root = f"{out}/changes"
     for day in days:
-        day_path = f"{changes_root}/feed_date={day.isoformat()}"
-        if path_exists(spark, f"{day_path}/_SUCCESS"):
+        if path_exists(spark, f"{bounds_root}/{day}/_SUCCESS"):
             continue
         feed = feed_scan(snapshot(lines, day))
         codes = H.tracked_codes(master_fill_codes(master, isin_code_map(feed)))
         quotes = latest_quotes(feed)
-        bounds = base_bounds
-        if path_exists(spark, changes_root):
-            so_far = spark.read.parquet(changes_root).where(F.col("feed_date") < F.lit(day))
-            bounds = (base_bounds.unionByName(so_far.groupBy("scheme_code").agg(F.max("nav_date").alias("last_date")))
-                      .groupBy("scheme_code").agg(F.max("last_date").alias("last_date")))
+        bounds = spark.read.parquet(newest_version(spark, bounds_root))
         routes = H.update_route(codes, bounds, quotes, day, max_gap, lookback_days)
-        H.day_changes(routes, quotes, landed, payloads).write.mode("overwrite").parquet(day_path)
+        changes = write_table(H.day_changes(routes, quotes, landed, payloads), f"{changes_root}/feed_date={day}")
+        moved = bounds.unionByName(H.last_dates(changes)).groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
+        write_table(moved, f"{bounds_root}/{day}")
 
     return replayed_history(nav_history, out)
 
@@ -207,18 +229,35 @@ def daily_publish(runs: DataFrame, registry: DataFrame, nav_target: DataFrame, r
     return publish_report(report_scan(runs), registry, nav_target, returns_target, run_ts, out)
 
 
+def publish_prices(validated: DataFrame, target: DataFrame, run_ts: dt.datetime, path: str) -> DataFrame:
+    """Upsert accepted prices into the price table kept by month under ``path``; returns the whole table.
+
+    Only the months that the prices fall into are read and rewritten. The first run creates the table from
+    ``target``. The new months are checkpointed before they replace the old ones.
+    """
+    spark = validated.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_price_months(nav_upsert(target, validated, run_ts), path, whole=True)
+        return read_price_months(spark, path)
+    accepted = validated.where(F.col("status") == STATUS_ACCEPTED)
+    months = [r[0] for r in accepted.select(F.date_format("nav_date", "yyyy-MM")).distinct().collect()]  # as many as the calendar has
+    touched = read_price_months(spark, path).where(F.col("month").isin(months))
+    write_price_months(stage(nav_upsert(touched, validated, run_ts)), path)
+    return read_price_months(spark, path)
+
+
 def publish_report(report: DataFrame, registry: DataFrame, nav_target: DataFrame, returns_target: DataFrame,
                    run_ts: dt.datetime, out: str) -> DataFrame:
     """Upsert a report's latest prices and returns; return the counts row.
 
-    ``report`` is ``report_scan`` or ``read_report_csv`` rows. Writes
-    ``nav_table`` and ``returns_table`` (new locations; prices and returns
-    commit separately) and ``counts``. Never clears a table. An ISIN reported
-    under several scheme codes takes the returns of the smallest code.
+    ``report`` is ``report_scan`` or ``read_report_csv`` rows. Writes ``nav_table`` (see ``publish_prices``: a
+    later run with the same ``out`` updates it by month), ``returns_table`` and ``counts``; prices and returns
+    commit separately. Never clears a table. An ISIN reported under several scheme codes takes the
+    returns of the smallest code.
     """
     prices = report_latest_nav(report)
     validated = nav_validate(prices, registry)
-    write_table(nav_upsert(nav_target, validated, run_ts), f"{out}/nav_table")
+    publish_prices(validated, nav_target, run_ts, f"{out}/nav_table")
     filtered = registry_filter(returns_project(returns_source(report)), registry)
     write_table(returns_upsert(returns_target, filtered, run_ts), f"{out}/returns_table")
     return write_table(publish_stats(prices, validated, report, registry, returns_target), f"{out}/counts")
@@ -244,17 +283,14 @@ def historical_load(master: DataFrame, clean: DataFrame, registry: DataFrame, ta
                     run_ts: dt.datetime, out: str, clear: bool = False) -> DataFrame:
     """Load every stored price of every tracked fund into the price table.
 
-    ``master`` is ``master_scan`` rows (codes filled or not). Writes
-    ``nav_table`` (a new location) and ``nav_stats``; returns the new table.
+    ``master`` is ``master_scan`` rows (codes filled or not). Writes ``nav_validated`` (every incoming price with
+    its status), ``nav_table`` (a new location) and ``nav_stats``; returns the new table.
     """
     rows = history_attach_isin(master, clean).select("isin", "nav_date", "nav")
-    validated = nav_validate(rows, registry).persist()
-    try:
-        table = nav_full_refresh(target, validated, run_ts) if clear else nav_load(target, validated, run_ts)
-        write_table(nav_import_stats(validated), f"{out}/nav_stats")
-        return write_table(table, f"{out}/nav_table")
-    finally:
-        validated.unpersist()
+    validated = write_table(nav_validate(rows, registry), f"{out}/nav_validated")
+    table = nav_full_refresh(target, validated, run_ts) if clear else nav_load(target, validated, run_ts)
+    write_table(nav_import_stats(validated), f"{out}/nav_stats")
+    return write_table(table, f"{out}/nav_table")
 
 
 def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame, payloads: DataFrame,
@@ -269,7 +305,7 @@ def historical_setup(master_raw: DataFrame, lines: DataFrame, nav_history: DataF
     filled = stage(master_fill_codes(master_scan(master_raw), isin_code_map(feed)))
     clean = clean_history(nav_history)
     quotes = latest_quotes(feed)
-    routes = H.update_route(H.tracked_codes(filled), H.last_dates(clean), quotes, run_date)
+    routes = H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(nav_history)), quotes, run_date)
     routes = write_table(routes, f"{out}/routes")
     write_table(H.backfill_windows(routes), f"{out}/windows")
     changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
@@ -310,7 +346,7 @@ def master_upkeep_counts(master_raw: DataFrame, lines: DataFrame, registry: Data
     before = master_scan(master_raw)
     feed_lines = snapshot(lines, run_date)
     after = master_fill_codes(before, isin_code_map(feed_scan(feed_lines)))
-    refreshed = rebuild_master(feed_lines, registry)
+    refreshed = registered_lines(feed_lines, registry)
     return master_stats(before, after, refreshed, registry, registry_unmatched(registry, refreshed))
 
 

@@ -101,14 +101,18 @@ def new_version(path: str) -> str:
     return f"{path}/version-{time.time_ns():020d}"
 
 
-def newest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest completely written version under ``path``, or None."""
+def newest_version(spark: SparkSession, path: str, up_to: str | None = None) -> str | None:
+    """The newest completely written version under ``path``, or None.
+
+    ``up_to`` leaves out folders whose name sorts after it.
+    """
     if not path_exists(spark, path):
         return None
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folders = sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
-    return next((f for f in reversed(folders) if path_exists(spark, f"{f}/_SUCCESS")), None)
+    return next((f for f in reversed(folders) if (up_to is None or f.rpartition("/")[2] <= up_to)
+                 and path_exists(spark, f"{f}/_SUCCESS")), None)
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from fundlake.sources.report import REPORT_COLUMNS, REPORT_CSV_HEADER
 # Rows that one JDBC statement sends.
 JDBC_BATCH_ROWS = 10000
 
+PRICE_SCHEMA = "isin string, nav_date date, nav double, created_at timestamp_ntz, updated_at timestamp_ntz"
+
 # CSV writer options that keep values exactly: Spark trims white space on write by default.
 CSV_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -89,6 +91,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_price_months(spark: SparkSession, path: str) -> DataFrame:
+    """The price table in the monthly folders under ``path``."""
+    return spark.read.schema(f"{PRICE_SCHEMA}, month string").parquet(path)
+
+
+def write_price_months(prices: DataFrame, path: str, whole: bool = False) -> None:
+    """Write a price table with a folder for each month, replacing only the months that ``prices`` has rows of.
+
+    ``whole`` replaces all months. Large months spread over several tasks, small ones share one.
+    """
+    rows = prices.withColumn("month", F.date_format("nav_date", "yyyy-MM"))
+    (rows.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy("month").parquet(path))
+
+
 def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict | None = None,
               batch_rows: int = JDBC_BATCH_ROWS, partitions: int | None = None) -> None:
     """Append rows to a relational table, ``batch_rows`` per statement and one commit per partition.

@@ -7,10 +7,11 @@ blank lines and fund-house / section lines, which are not quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import is_ascii_digits, isin_or_null, strip_ws
+from fundlake.session import stage
 
 FEED_FIELDS = ["scheme_code", "isin_payout", "isin_reinvest", "scheme_name", "nav_text", "date_text"]
 
@@ -21,21 +22,31 @@ _FILE_DATE = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read landed snapshot text files into ``(feed_date, line_no, line)``.
 
-    Each file is read whole so that line numbers (1-based) follow file order;
-    files are spread over tasks, and the snapshot day comes from the file path.
+    Line numbers (1-based) follow file order, and the snapshot day comes from the file path. A large
+    file is read by several tasks: lines are numbered within each task's part of the file, and the line
+    counts of the parts before it (one row per part) are added. The lines are checkpointed
+    once, so that both steps see the same parts.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-    return text_files_to_lines(raw)
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    lines = stage(raw.select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("_id"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")))
+    parts = lines.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = parts.select("_file", "_start", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(shifts, ["_file", "_start"]).select(
+        _file_day("_file").alias("feed_date"), (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
 
 
-def text_files_to_lines(raw: DataFrame) -> DataFrame:
-    """Whole-file text rows (``value``) to one row per line with the file's day.
+def _file_day(path: str) -> Column:
+    return F.to_date(F.regexp_extract(path, _FILE_DATE, 1))
 
-    Works on batch and streaming text sources alike.
-    """
+
+def text_files_to_lines(raw: DataFrame) -> DataFrame:
+    """Whole-file text rows (``value``) to one row per line with the file's day, for streaming sources."""
     files = raw.select(F.col("value"), F.col("_metadata.file_path").alias("file_path"))
     lines = files.select(
-        F.to_date(F.regexp_extract("file_path", _FILE_DATE, 1)).alias("feed_date"),
+        _file_day("file_path").alias("feed_date"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
     )
     return lines.select("feed_date", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

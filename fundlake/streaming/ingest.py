@@ -9,18 +9,18 @@ batch rewrites the same rows and changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.operators import history as H
 from fundlake.operators.common import latest_by
-from fundlake.operators.universe import latest_quotes, valid_quotes
+from fundlake.operators.universe import latest_quotes_by_day, valid_quotes
 from fundlake.session import newest_version, path_exists
-from fundlake.sources import feed_scan, payload_scan, snapshot
+from fundlake.sinks import write_table
+from fundlake.sources import feed_scan
 from fundlake.sources.feed import text_files_to_lines
+from fundlake.sources.payloads import parsed_responses, response_records
 
 FEED_LINES_SCHEMA = T.StructType([
     T.StructField("feed_date", T.DateType()),
@@ -31,6 +31,9 @@ FEED_LINES_SCHEMA = T.StructType([
 # Each scheme's last stored date, and the newest snapshot day applied so far.
 STATE_SCHEMA = "scheme_code string, last_date date, newest_day date"
 
+# What the snapshots did, see ``fold_quotes``.
+CHANGES_SCHEMA = "scheme_code string, nav_date date, nav double, last_date date, gap int, kind string, feed_date date"
+
 PAYLOADS_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("scheme_code", T.StringType()),
@@ -69,60 +72,85 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def fold_quotes(state: DataFrame, quotes: DataFrame, max_gap: int = H.MAX_GAP_DAYS) -> DataFrame:
+    """What waiting snapshots do to each scheme, folded in day order from its state.
+
+    ``quotes`` hold one row per snapshot and scheme. A quote 1..max_gap days after the scheme's last date is an
+    ``append`` and moves that date on; one further ahead is a ``backfill``; any other from a snapshot no newer than
+    the newest one applied before is ``late``. The rest are dropped. A scheme has one quote per waiting day.
+    """
+    step = F.struct("feed_date", "quote_date", "nav")
+    waiting = quotes.groupBy("scheme_code").agg(F.sort_array(F.collect_list(step)).alias("_quotes")).join(state, "scheme_code")
+    rows = "array<struct<feed_date:date,nav_date:date,nav:double,last_date:date,gap:int,kind:string>>"
+    start = F.struct(F.col("last_date").alias("last_date"), F.array().cast(rows).alias("rows"))
+
+    def apply(done: Column, quote: Column) -> Column:
+        gap = F.datediff(quote["quote_date"], done["last_date"])
+        kind = (F.when(gap > max_gap, "backfill").when(gap >= 1, "append")
+                .when(quote["feed_date"] <= F.col("newest_day"), "late"))
+        row = F.struct(quote["feed_date"], quote["quote_date"].alias("nav_date"), quote["nav"], done["last_date"], gap.alias("gap"), kind.alias("kind"))
+        return F.struct(
+            F.when(kind == "append", quote["quote_date"]).otherwise(done["last_date"]).alias("last_date"),
+            F.when(kind.isNotNull(), F.concat(done["rows"], F.array(row).cast(rows))).otherwise(done["rows"]).alias("rows"))
+
+    folded = waiting.select("scheme_code", F.aggregate("_quotes", start, apply, lambda done: done["rows"]).alias("_rows"))
+    return folded.select("scheme_code", F.inline("_rows"))
+
+
 def incremental_ingest(spark: SparkSession, feed_dir: str, clean: DataFrame, out: str, checkpoint: str,
                        max_gap: int = H.MAX_GAP_DAYS, fmt: str = "parquet") -> DataFrame:
     """Append each arriving snapshot's fresh quotes to the stored histories.
 
-    Waiting snapshots are applied one at a time in day order, whatever the
-    order or number of their files. The only state is each scheme's last stored
-    date: a quote 1..max_gap days after it is appended and advances it; a quote
-    further ahead is listed for backfill. Repeated and unknown-code quotes are
-    ignored, but those of a snapshot that arrives after a newer one are listed as ``late``.
-    Rows go to ``changes/batch_id=N/feed_date=D`` (column ``kind``) and the state after
-    each snapshot to ``state``; a replayed batch skips the snapshots it had finished. Returns
-    the history after every available snapshot.
+    All waiting snapshots are applied in one pass, in day order whatever the order or number of their files (see
+    ``fold_quotes``). The only state is each scheme's last stored date and the newest day applied. Rows go to
+    ``changes/batch_id=N/feed_date=D`` (column ``kind``; ``backfill`` and ``late`` rows are lists for follow-up) and the state
+    after each batch to ``state``; a replayed batch writes the same rows again or, once its state is complete, nothing.
+    Returns the history after every available snapshot.
     """
-    base_state = f"{out}/base_state"
-    if not path_exists(spark, f"{base_state}/_SUCCESS"):
-        H.last_dates(clean).withColumn("newest_day", F.lit(None).cast("date")).write.mode("overwrite").parquet(base_state)
-
-    def last_state() -> DataFrame:
-        return spark.read.schema(STATE_SCHEMA).parquet(newest_version(spark, f"{out}/state") or base_state)
+    if not newest_version(spark, f"{out}/state"):
+        write_table(H.last_dates(clean).withColumn("newest_day", F.lit(None).cast("date")), f"{out}/state/before")
 
-    def apply_snapshot(lines: DataFrame, batch_id: int, day: dt.date, newest: dt.date | None) -> None:
-        state_path = f"{out}/state/snapshot={batch_id:08d}-{day}"
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state_path = f"{out}/state/snapshots-{batch_id:08d}"
         if path_exists(spark, f"{state_path}/_SUCCESS"):
             return
-        state = last_state()
-        is_late = newest is not None and day <= newest
-        gap = F.datediff("quote_date", "last_date")
-        kind = F.when(gap > max_gap, "backfill").when(gap >= 1, "append").when(F.lit(is_late), "late")
-        rows = (latest_quotes(feed_scan(snapshot(lines, day))).join(state, "scheme_code")
-                .select("scheme_code", F.col("quote_date").alias("nav_date"), "nav", "last_date",
-                        gap.cast("int").alias("gap"), kind.alias("kind")).where(F.col("kind").isNotNull()))
-        changes_path = f"{out}/changes/batch_id={batch_id}/feed_date={day}"
-        rows.write.mode("overwrite").parquet(changes_path)
-        appended = spark.read.schema(rows.schema).parquet(changes_path).where(F.col("kind") == "append").select("scheme_code", F.col("nav_date").alias("last_date"))
-        (state.select("scheme_code", "last_date").unionByName(appended)
-         .groupBy("scheme_code").agg(F.max("last_date").alias("last_date"))
-         .withColumn("newest_day", F.lit(newest if is_late else day)).write.mode("overwrite").parquet(state_path))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        newest = last_state().agg(F.max("newest_day")).first()[0]
-        for row in batch.select("feed_date").distinct().orderBy("feed_date").collect():
-            apply_snapshot(batch, batch_id, row["feed_date"], newest)
-            newest = max(newest or row["feed_date"], row["feed_date"])
-        batch.unpersist()
+        state = spark.read.schema(STATE_SCHEMA).parquet(newest_version(spark, f"{out}/state"))
+        quotes = latest_quotes_by_day(feed_scan(batch))
+        changes_path = f"{out}/changes/batch_id={batch_id}"
+        fold_quotes(state, quotes, max_gap).write.mode("overwrite").partitionBy("feed_date").parquet(changes_path)
+        appended = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).where(F.col("kind") == "append")
+        newest = batch.agg(F.max("feed_date")).first()[0]
+        moved = state.select("scheme_code", "last_date", "newest_day").unionByName(
+            appended.select("scheme_code", F.col("nav_date").alias("last_date"), F.lit(None).cast("date").alias("newest_day")))
+        write_table(moved.groupBy("scheme_code").agg(
+            F.max("last_date").alias("last_date"), F.greatest(F.max("newest_day"), F.lit(newest)).alias("newest_day")), state_path)
 
     _run_available(feed_lines_stream(spark, feed_dir, fmt), apply, checkpoint)
     history = clean.select(*H.KEY, "nav")
     if path_exists(spark, f"{out}/changes"):
-        appended = spark.read.parquet(f"{out}/changes").where(F.col("kind") == "append")
+        appended = spark.read.schema(CHANGES_SCHEMA).parquet(f"{out}/changes").where(F.col("kind") == "append")
         history = history.unionByName(appended.select(*H.KEY, "nav"))
     return history
 
 
+def kept_current(updates: DataFrame, path: str, keys: list[str], order: Column, values: list[str]) -> DataFrame:
+    """The latest row per key of all ``updates`` (rows with a ``batch_id``), kept as a table under ``path``.
+
+    Only batches since the last call are read; the table they are merged with is written anew beside the old one.
+    """
+    spark = updates.sparkSession
+    newest = newest_version(spark, path)
+    since = int(newest[-8:]) if newest else -1
+    last = updates.agg(F.max("batch_id")).first()[0]
+    if last is not None and last > since:
+        fresh = updates.where(F.col("batch_id") > since).select(*keys, *values)
+        if newest:
+            fresh = fresh.unionByName(spark.read.parquet(newest))
+        newest = f"{path}/batches-to-{last:08d}"
+        write_table(latest_by(fresh, keys, order, values), newest)
+    return spark.read.parquet(newest)
+
+
 def stream_latest_quotes(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
                          fmt: str = "parquet") -> DataFrame:
     """Keep each scheme's most recent valid quote current as snapshots arrive.
@@ -144,28 +172,31 @@ def stream_latest_quotes(spark: SparkSession, feed_dir: str, out: str, checkpoin
     query.awaitTermination()
     if not path_exists(spark, f"{out}/updates"):
         return spark.createDataFrame([], "scheme_code string, feed_date date, quote_date date, nav double")
-    updates = spark.read.parquet(f"{out}/updates")
-    return latest_by(updates, ["scheme_code"], F.struct("feed_date", "line_no"), ["feed_date", "quote_date", "nav"])
+    current = kept_current(spark.read.parquet(f"{out}/updates"), f"{out}/current", ["scheme_code"],
+                           F.struct("feed_date", "line_no"), ["feed_date", "line_no", "quote_date", "nav"])
+    return current.select("scheme_code", "feed_date", "quote_date", "nav")
 
 
 def stream_payload_merge(spark: SparkSession, payload_dir: str, clean: DataFrame, out: str,
                          checkpoint: str) -> DataFrame:
     """Merge landed history responses into the stored histories as they arrive.
 
-    Each micro-batch parses its responses and keeps, per scheme and date, the
-    record with the greatest ``(fetched_at, payload_id, record_pos)``
-    (``landed/batch_id=N``). Because precedence comes from those fields and
-    not from arrival order, replays and out-of-order files give the same
+    Each micro-batch parses its responses once (``parsed/batch_id=N``). From these rows come the
+    ``rejects`` with their reasons and, per scheme and date, the record with the greatest
+    ``(fetched_at, payload_id, record_pos)`` (``landed/batch_id=N``). Because precedence comes from those
+    fields and not from arrival order, replays and out-of-order files give the same
     result. Returns the history after every available response.
     """
+    values = ["nav", "fetched_at", "payload_id", "record_pos"]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records = H.history_clean(payload_scan(batch))
-        winners = latest_by(records, H.KEY, H.landed_precedence(), ["nav", "fetched_at", "payload_id", "record_pos"])
+        parsed = write_table(parsed_responses(batch), f"{out}/parsed/batch_id={batch_id}")
+        write_table(H.response_rejects(parsed), f"{out}/rejects/batch_id={batch_id}")
+        winners = latest_by(H.history_clean(response_records(parsed)), H.KEY, H.landed_precedence(), values)
         winners.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
 
     _run_available(_file_stream(spark, payload_dir, PAYLOADS_SCHEMA), apply, checkpoint)
     if not path_exists(spark, f"{out}/landed"):
         return clean.select(*H.KEY, "nav")
-    landed = spark.read.parquet(f"{out}/landed")
-    winners = latest_by(landed, H.KEY, H.landed_precedence(), ["nav"])
+    winners = kept_current(spark.read.parquet(f"{out}/landed"), f"{out}/current", H.KEY, H.landed_precedence(), values)
     return H.overlay(clean, winners)

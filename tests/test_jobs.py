@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import analytics as A
 from fundlake.operators import history as H
+from fundlake.operators import publish as P
 from fundlake.operators import returns as R
 from fundlake.operators import universe as U
 from fundlake.plans import entrypoints as ep
@@ -128,7 +129,7 @@ def test_fund_type_model_beats_majority_on_held_out_funds(spark, tables):
     n = scored.count()
     correct = scored.where(F.col("predicted_type") == F.col("fund_type")).count()
     majority = test.groupBy("fund_type").count().agg(F.max("count")).collect()[0][0]
-    assert n > 0 and correct >= majority
+    assert n > 0 and correct > majority
 
 
 def test_fund_type_classifier_covers_unregistered_feed_schemes(spark, tables):
@@ -176,3 +177,39 @@ def test_publishing_a_report_twice_changes_nothing(spark, tables):
     for table in ("nav_table", "returns_table"):
         a, b = spark.read.parquet(f"{first}/{table}"), spark.read.parquet(f"{second}/{table}")
         assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def _close(got, want):
+    """Equal rows in any order, numbers to 12 digits."""
+    got, want = (sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r)) for df in (got, want))
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want, strict=True):
+        assert all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12)) for x, y in zip(a, b, strict=True)), (a, b)
+
+
+def test_bulk_load_equals_upserting_every_price(spark, tables):
+    target, registry = read_table(spark, tables, "nav_published"), read_table(spark, tables, "fund_registry")
+    prices = P.nav_validate(ep.history_attach_isin(spark, tables), registry)
+    _close(ep.historical_load(spark, tables), P.nav_upsert(target, prices, ep.RUN_TS))
+    _close(ep.historical_load(spark, tables, clear=True), P.nav_upsert(target.limit(0), prices, ep.RUN_TS))
+
+
+def test_first_setup_loads_the_updated_histories(spark, tables):
+    lines, master = snapshot(read_table(spark, tables, "nav_feed_lines"), ep.RUN_DATE), read_table(spark, tables, "scheme_master")
+    feed = feed_scan(lines)
+    filled = U.master_fill_codes(master_scan(master), U.isin_code_map(feed))
+    history, _, _ = H.history_update(J.clean_history(read_table(spark, tables, "nav_history")), H.tracked_codes(filled), U.latest_quotes(feed),
+                                     J.landed_records(read_table(spark, tables, "history_payloads")), ep.RUN_DATE)
+    prices = P.nav_validate(P.history_attach_isin(filled, history), read_table(spark, tables, "fund_registry"))
+    _close(ep.historical_setup(spark, tables), P.nav_upsert(read_table(spark, tables, "nav_published"), prices, ep.RUN_TS))
+
+
+def test_daily_sync_publishes_the_updated_report(spark, tables):
+    report = P.returns_source(ep.daily_update(spark, tables))
+    incoming = P.registry_filter(P.returns_project(report), read_table(spark, tables, "fund_registry"))
+    _close(ep.daily_sync(spark, tables), P.returns_upsert(read_table(spark, tables, "fund_returns"), incoming, ep.RUN_TS))
+
+
+def test_master_list_comes_back_from_its_file(spark, tables):
+    filled = U.master_fill_codes(ep.master_scan(spark, tables), ep.isin_code_map(spark, tables))
+    assert sorted(map(str, ep.master_sink(spark, tables).collect())) == sorted(map(str, filled.collect()))

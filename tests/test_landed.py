@@ -8,7 +8,8 @@ from fundlake.sources.payloads import payload_scan
 
 # Bodies made up for the test.
 PRICES = '{"data":{"nav_groups":[{"historical_records":[{"date":"2026-12-01","nav":"12.5"}]}]}'
-BODIES = {1: PRICES + "}", 2: PRICES + ',"x":1,"x":2}', 3: PRICES, 4: PRICES + "} tail", 5: None, 6: "{}"}
+BODIES = {1: PRICES + "}", 2: PRICES + ',"x":1,"x":2}', 3: PRICES, 4: PRICES + "} tail", 5: None, 6: "{}", 7: PRICES + "}}", 8: PRICES + "}]",
+          9: PRICES + '},"x":1', 10: PRICES + "},{}", 11: "", 12: "null", 13: PRICES.replace("12.5", "-").replace("01", "31", 1) + "}"}
 
 
 def _payloads(spark):
@@ -18,12 +19,13 @@ def _payloads(spark):
 
 
 def test_repeated_keys_keep_their_prices_and_broken_bodies_have_none(spark):
-    assert sorted(r.payload_id for r in payload_scan(_payloads(spark)).collect()) == [1, 2]
+    assert sorted(r.payload_id for r in payload_scan(_payloads(spark)).collect()) == [1, 2, 13]
 
 
 def test_reasons_of_responses_without_prices(spark):
-    found = {r.payload_id: r.reason for r in payload_rejects(_payloads(spark)).collect()}
-    assert found == {3: "bad_json", 4: "bad_json", 5: "no_body", 6: "no_records"}
+    found = {r.payload_id: (r.record_pos, r.reason) for r in payload_rejects(_payloads(spark)).collect()}
+    assert found == {**dict.fromkeys((3, 4, 7, 8, 9, 10, 11), (None, "bad_json")), 5: (None, "no_body"), **dict.fromkeys((6, 12), (None, "no_records")),
+                     13: (0, "bad_nav")}
 
 
 def test_a_trailing_line_break_is_not_part_of_a_number(spark):
