@@ -94,7 +94,7 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     date), ``missing_windows`` (requests with no
     landed payload) and the report (``report/latest`` CSV and
     ``report/archive`` by run date; skipped when empty). Last dates come from the stored
-    rows as they are; only changed and tracked schemes are deduplicated.
+    rows as they are; only the tracked schemes' histories, which two outputs need, are deduplicated and kept for the run.
     """
     spark = lines.sparkSession
     feed = feed_scan(snapshot(lines, run_date)).persist()
@@ -102,7 +102,7 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
     filled = stage(master_fill_codes(master, isin_code_map(feed)))
     write_master(filled, f"{out}/master")
 
-    clean = clean_history(nav_history)
+    clean, tracked = clean_history(nav_history), []
     try:
         quotes = latest_quotes(feed)
         routes = H.update_route(H.tracked_codes(filled), H.last_dates(history_scan(nav_history)), quotes, run_date, max_gap,
@@ -110,13 +110,15 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
         routes = write_table(routes, f"{out}/routes")
         changes = write_table(H.day_changes(routes, quotes, landed_records(payloads), payloads), f"{out}/changes")
         history = H.overlay(clean, changes)
-        write_history(changed_schemes(history, changes), f"{out}/history_changes")
+        tracked.append(H.overlay(clean.join(H.tracked_codes(filled), "scheme_code", "left_semi"), changes).persist())
+        write_history(changed_schemes(tracked[0], changes), f"{out}/history_changes")
         missing = write_table(H.missing_payload_windows(H.backfill_windows(routes, window_days), payloads),
                               f"{out}/missing_windows")
-        wrote = write_report(returns_report(filled, history), f"{out}/report/latest", f"{out}/report/archive",
+        wrote = write_report(returns_report(filled, tracked[0]), f"{out}/report/latest", f"{out}/report/archive",
                              run_date)
     finally:
-        feed.unpersist()
+        for kept in (feed, *tracked):
+            kept.unpersist()
     if wrote:
         report = read_archive(spark, f"{out}/report/archive").where(
             F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
