@@ -21,14 +21,16 @@ WIDTHS = 60 // COUNTS
 def _selectors(blocks: np.ndarray) -> np.ndarray:
     """For every place in every block, the selector that packs most integers from there on."""
     best = np.zeros(blocks.shape, np.uint8)
-    place = np.arange(BLOCK, dtype=np.int16)
+    bits = np.zeros((len(blocks), BLOCK + COUNTS[-1]), np.uint8)
+    bits[:, :BLOCK] = np.frexp(blocks.astype(np.float64))[1]
+    widest, reached = bits[:, :BLOCK].copy(), 1
     for selector in range(1, len(COUNTS)):
-        wide = blocks >> np.uint64(WIDTHS[selector]) != 0
-        if wide.all():
+        for k in range(reached, COUNTS[selector]):
+            np.maximum(widest, bits[:, k:k + BLOCK], out=widest)
+        reached, fits = COUNTS[selector], widest <= WIDTHS[selector]
+        if not fits.any():
             break
-        blocked = np.where(wide, place, np.int16(2 * BLOCK))
-        blocked = np.minimum.accumulate(blocked[:, ::-1], axis=1)[:, ::-1]
-        best[blocked - place >= COUNTS[selector]] = selector
+        best[fits] = selector
     return best
 
 

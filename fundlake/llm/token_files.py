@@ -31,7 +31,7 @@ FILE_IDS = 1 << 22
 NO_ID = np.iinfo(np.int64).min
 
 # Byte-level tokenizers never join a word with white space that follows it, so a text is
-# encoded piece by piece, and each worker remembers this many pieces.
+# encoded piece by piece, and each worker remembers this many pieces, and as many that it used before them.
 _PIECE = re.compile(r"\s*\S+|\s+")
 _REMEMBERED = 1 << 19
 
@@ -42,15 +42,18 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [_PIECE.findall(text) for text in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list({piece for pieces in split for piece in pieces}.difference(self.known))
+            self.earlier, self.known = self.known, {}
+        new = {piece for pieces in split for piece in pieces}.difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((piece, self.earlier[piece]) for piece in again)
+        new = list(new - again)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
@@ -119,7 +122,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame
     """Write the ids of all texts into files in ``folder`` in ascending ``doc_id`` order, null first.
 
     ``tokenizer`` is the path of a byte-level tokenizer file that every executor can read. A null
-    text is empty; every document ends with the end id. Returns the files: ``file``, ``start`` (ids in all
+    text is empty; every document ends with the end id. A marker of the tokenizer within a text
+    becomes its own id, as in the tokenizers library. Returns the files: ``file``, ``start`` (ids in all
     earlier files) and ``ids``.
     """
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(F.col("doc_id").asc()).sortWithinPartitions("doc_id")
