@@ -66,11 +66,15 @@ def text_counts(text: np.ndarray) -> tuple[int, ...]:
 
 
 @F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
-def _counts(texts: pd.Series) -> pd.DataFrame:
+def _count(texts: pd.Series) -> pd.DataFrame:
     counted = [text_counts(t) for t in text_bytes(pa.array(texts, pa.large_string()))]
     return pd.DataFrame(np.array(counted, np.int64).reshape(-1, len(COUNTS)), columns=COUNTS)
 
 
+# Spark repeats a deterministic function for each filter over its result; this one counts each text once.
+_counts = _count.asNondeterministic()
+
+
 def _rates() -> Column:
     words = F.greatest("n_words", F.lit(1))
     return F.array(
