@@ -10,7 +10,7 @@ key once in 45,000 cases.
 
 Pairs are never listed within a group of copies. Documents that share a key are compared
 with one centre of that key, on their full shingle sets, and what links up becomes one
-component. Where a key still holds several components, a pair can only link if it shares one
+component. This is repeated with other centres as long as it links many. Where a key still holds several components, a pair can only link if it shares one
 of the rarest shingles of both sets (prefix and position filter), so only such pairs follow.
 """
 
@@ -29,8 +29,8 @@ from fundlake.llm.words import LOWER, mix, text_bytes, windows, word_hashes
 
 SHINGLE = 5
 CHUNKS, CHUNK, BITS = 8, 4, 16
-# Rounds that compare each document with a single centre before the other open pairs are looked for.
-CENTRE_ROUNDS = 2
+# Rounds compare each document with a single centre, until one links less than this share of its pairs.
+WORTHWHILE = 0.01
 
 _SEEDS = np.random.default_rng(2).integers(0, 1 << 64, (2, CHUNKS * CHUNK, 1), np.uint64)
 _SEEDS[0] |= np.uint64(1)
@@ -173,17 +173,22 @@ def _rare_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect every group of similar nodes among those that share keys."""
-    links, tried = None, None
-    for turn in range(CENTRE_ROUNDS):
+    links, tried, turn, worthwhile = None, None, 0, True
+    while worthwhile:
         entries = _labelled(entries, links)
+        if turn:  # keys whose documents all belong together have nothing more to compare
+            parted = entries.groupBy("_key").agg(F.min("_component").alias("_lo"), F.max("_component").alias("_hi")).filter("_lo <> _hi")
+            entries = saved(entries.join(parted.select("_key"), "_key", "left_semi"), "entries")
         centres = saved(entries.groupBy("_key").agg(
-            F.max_by(F.struct("_node", "_n", "_component"), F.struct("_company", "_node") if turn == 0 else F.xxhash64("_node")).alias("_c")).select("_key", "_c.*"), "centres")
+            F.max_by(F.struct("_node", "_n", "_component"), F.struct("_company", "_node") if turn == 0 else F.xxhash64("_node", F.lit(turn))).alias("_c")).select("_key", "_c.*"), "centres")
         pairs = _open_pairs(entries, centres).groupBy("_of", "a", "b").count()
         pairs = pairs.groupBy("_of").agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("_p"))
         pairs = saved(pairs.select("_p.*").distinct(), "pairs")
         found = _confirmed(pairs, sets)
         links = found if links is None else links.union(found)
         tried = pairs if tried is None else tried.union(pairs)
+        worthwhile = found.count() > WORTHWHILE * pairs.count()
+        turn += 1
     pairs = _rare_pairs(_labelled(entries, links), sets)
     return links.union(_confirmed(saved(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets))
 
