@@ -44,8 +44,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as a mix of all sources by weight takes them."""
     copies = saved(mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")), "copies")
-    repeated = _matching(docs, copies, "inner").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    repeats = F.explode(F.sequence(F.lit(1), copies["_copies"]))
+    return _matching(docs, copies, "inner").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), repeats).select("doc.*")
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
