@@ -10,8 +10,10 @@ key once in 45,000 cases.
 
 Pairs are never listed within a group of copies. Documents that share a key are compared
 with one centre of that key, on their full shingle sets, and what links up becomes one
-component. This is repeated with other centres as long as it links many. Where a key still holds several components, a pair can only link if it shares one
-of the rarest shingles of both sets (prefix and position filter), so only such pairs follow.
+component. This is repeated with other centres as long as it links many. Where a key still
+holds several components, their documents are joined on it under a second signature, whose
+distance is never above that of the shingle sets. It rules out nearly all pairs below the
+threshold within the join, and no others.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ CHUNKS, CHUNK, BITS = 8, 4, 16
 # Rounds compare each document with a single centre, until one links less than this share of its pairs.
 WORTHWHILE = 0.01
 
+# Bits of the second signature. It tells little about sets of over twice as many shingles, whose pairs are all compared in full.
+PARITY_BITS = 2048
+# Documents under one key are dealt out in blocks of about this many, each of which meets all others of the key.
+BLOCK = 4096
+
 _SEEDS = np.random.default_rng(2).integers(0, 1 << 64, (2, CHUNKS * CHUNK, 1), np.uint64)
 _SEEDS[0] |= np.uint64(1)
 
@@ -52,6 +59,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least) >> np.uint64(64 - BITS)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it, as 64-bit integers.
+
+    A shingle that only one of two sets has changes one bit, so two sets differ in at least as
+    many shingles as their signatures differ in bits.
+    """
+    times = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(times % 2 == 1).view(np.uint64)
+
+
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     """For each row of ``signatures``, a key per chunk and position left out of it."""
     chunks = signatures.reshape(-1, CHUNKS, CHUNK)
@@ -94,7 +111,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 256):  # sets take more room than their texts
             sets = [shingle_set(text) for text in text_bytes(batch["text"].slice(at, 256))]
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["_node", "_shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets), _lists([parity(s) for s in sets])], ["_node", "_shingles", "_parity"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -147,38 +165,36 @@ def _open_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     ).select(F.least("_node", "b").alias("a"), F.greatest("_node", "b").alias("b"), F.col("_node").alias("_of"))
 
 
-def _rare_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes whose components differ and whose sets may reach the threshold.
+def _parted(entries: DataFrame) -> DataFrame:
+    """The keys whose documents belong to several components, with the number of documents."""
+    return entries.groupBy("_key").agg(
+        F.min("_component").alias("_lo"), F.max("_component").alias("_hi"), F.count(F.lit(1)).alias("_crowd")).filter("_lo <> _hi").select("_key", "_crowd")
+
+
+def _close_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with a common key, in different components, whose second signatures allow a link.
 
-    Order each set from its rarest shingle to its most common one. At a similarity of 0.75 the
-    smaller set shares 6/7 of its shingles and the larger one 3/4, so the first shingle they share
-    stands within the first 1/7 and 1/4, with enough behind it in both sets.
+    Sets of ``m`` and ``n`` shingles reach the threshold if at most ``(m + n) / 7`` are in only one of them.
     """
-    parted = entries.groupBy("_key").agg(F.min("_component").alias("_lo"), F.max("_component").alias("_hi")).filter("_lo <> _hi")
-    nodes = saved(entries.join(parted, "_key", "left_semi").select("_node", "_component").distinct(), "open-nodes")
-    shingles = sets.join(nodes, "_node").select("_node", "_component", F.size("_shingles").alias("_n"), F.explode("_shingles").alias("_shingle"))
-    common = saved(shingles.groupBy("_shingle").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1"), "common-shingles")
-    ordered = shingles.join(common, "_shingle").groupBy("_node", "_component", "_n").agg(
-        F.sort_array(F.collect_list(F.struct("_times", "_shingle"))).alias("_common"))  # at most one set
-    alone = F.col("_n") - F.size("_common")
-    first = F.slice("_common", 1, F.greatest(F.floor(F.col("_n") / 4).cast("int") + 1 - alone, F.lit(0)))
-    heads = saved(ordered.select("_node", "_component", "_n", alone.alias("_alone"), F.posexplode(first).alias("_at", "_c")).select(
-        "_node", "_component", "_n", (F.col("_alone") + F.col("_at")).alias("_before"), F.col("_c._shingle").alias("_shingle")), "rare-shingles")
-    small = heads.filter(7 * F.col("_before") <= F.col("_n")).select("_shingle", *[F.col(c).alias(f"{c}_s") for c in heads.columns[:4]])
-    return heads.join(small, "_shingle").filter(
-        (F.col("_component") != F.col("_component_s")) & (F.col("_n") >= F.col("_n_s"))
-        & (7 * F.least(F.col("_n") - F.col("_before"), F.col("_n_s") - F.col("_before_s")) >= 3 * (F.col("_n") + F.col("_n_s")))
-    ).select(F.least("_node", "_node_s").alias("a"), F.greatest("_node", "_node_s").alias("b")).distinct()
+    blocks = F.floor(F.col("_crowd") / BLOCK).cast("int")
+    rows = saved(entries.select("_key", "_node", "_n", "_component").join(_parted(entries), "_key").join(
+        sets.select("_node", "_parity"), "_node").withColumn("_blocks", blocks), "open-entries")
+    left = rows.select("_key", F.pmod(F.hash("_node"), F.col("_blocks") + 1).alias("_block"), "_node", "_n", "_component", "_parity")
+    right = rows.select("_key", F.explode(F.sequence(F.lit(0), "_blocks")).alias("_block"), *[
+        F.col(c).alias(f"{c}_b") for c in ("_node", "_n", "_component", "_parity")])
+    distance = sum(F.bit_count(F.col("_parity")[k].bitwiseXOR(F.col("_parity_b")[k])) for k in range(PARITY_BITS // 64))
+    return left.join(right, ["_key", "_block"]).filter(
+        (F.col("_node") < F.col("_node_b")) & (F.col("_component") != F.col("_component_b")) & (7 * distance <= F.col("_n") + F.col("_n_b"))
+    ).select(F.col("_node").alias("a"), F.col("_node_b").alias("b")).distinct()
 
 
 def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect every group of similar nodes among those that share keys."""
-    links, tried, turn, worthwhile = None, None, 0, True
+    links, turn, worthwhile = None, 0, True
     while worthwhile:
         entries = _labelled(entries, links)
         if turn:  # keys whose documents all belong together have nothing more to compare
-            parted = entries.groupBy("_key").agg(F.min("_component").alias("_lo"), F.max("_component").alias("_hi")).filter("_lo <> _hi")
-            entries = saved(entries.join(parted.select("_key"), "_key", "left_semi"), "entries")
+            entries = saved(entries.join(_parted(entries), "_key", "left_semi"), "entries")
         centres = saved(entries.groupBy("_key").agg(
             F.max_by(F.struct("_node", "_n", "_component"), F.struct("_company", "_node") if turn == 0 else F.xxhash64("_node", F.lit(turn))).alias("_c")).select("_key", "_c.*"), "centres")
         pairs = _open_pairs(entries, centres).groupBy("_of", "a", "b").count()
@@ -186,11 +202,9 @@ def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = saved(pairs.select("_p.*").distinct(), "pairs")
         found = _confirmed(pairs, sets)
         links = found if links is None else links.union(found)
-        tried = pairs if tried is None else tried.union(pairs)
         worthwhile = found.count() > WORTHWHILE * pairs.count()
         turn += 1
-    pairs = _rare_pairs(_labelled(entries, links), sets)
-    return links.union(_confirmed(saved(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets))
+    return links.union(_confirmed(saved(_close_pairs(_labelled(entries, links), sets), "pairs"), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -217,7 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     company = entries.groupBy("_node").agg(F.sum("_crowd").alias("_company"))
 
     texts = rows.join(entries.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"])
-    sets = saved(texts.select("text").mapInArrow(_full_sets, "_node bigint, _shingles array<bigint>"), "shingle-sets")
+    sets = saved(texts.select("text").mapInArrow(_full_sets, "_node bigint, _shingles array<bigint>, _parity array<bigint>"), "shingle-sets")
     labels = components(_links(saved(entries.select("_key", "_node", "_n").join(company, "_node"), "entries"), sets))
 
     grouped = saved(sketches.select("doc_id", "n_shingles", "_node").join(labels, "_node", "left").withColumn(

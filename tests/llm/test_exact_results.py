@@ -6,9 +6,10 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from fundlake.llm.near_dedup import near_duplicates
+from fundlake.llm.near_dedup import near_duplicates, parity
 from fundlake.llm.quality_rules import quality_verdicts
 from fundlake.llm.token_files import TextEncoder, packed_tokens
 
@@ -33,8 +34,19 @@ def test_forgotten_pieces_are_encoded_again(monkeypatch):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
-def test_a_large_group_of_half_similar_texts(spark):
+def test_second_signatures_never_differ_more_than_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 50, 5000):
+        a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        b = np.concatenate([a[size // 3:], rng.integers(0, 1 << 63, size // 5, np.uint64)])
+        differing = sum(int(x).bit_count() for x in parity(a) ^ parity(b))
+        assert differing <= len(np.setxor1d(a, b)) and (size < 50 or differing > 0)
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_a_large_group_of_half_similar_texts(spark, monkeypatch, block):
     """Copies that each change some words: only some pairs reach the threshold, so no single centre links them all."""
+    monkeypatch.setattr("fundlake.llm.near_dedup.BLOCK", block)
     rng = random.Random(2)
     base = [f"word{k}" for k in range(120)]
     texts = [" ".join(f"new{rng.random()}" if rng.random() < 0.025 else w for w in base) for _ in range(150)]
