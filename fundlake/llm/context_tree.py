@@ -15,16 +15,18 @@ import pyarrow as pa
 
 from fundlake.llm.words import split_words
 
-DEPTH = 6
+DEPTH = 7
 BITS = 8
 
-# A tree node is named by its context (6 bytes) and its place among byte values (8 bits).
+# A tree node is named by its context and its place among byte values (8 bits). Of the seventh byte back,
+# seven bits are kept, so that names stay positive 64-bit integers.
 _NODE_BITS = 8
+_CONTEXT_BITS = 63 - _NODE_BITS
 
 
 def mask(depth: int) -> int:
     """The bits of a context that hold its last ``depth`` bytes."""
-    return (1 << 8 * depth) - 1
+    return (1 << min(8 * depth, _CONTEXT_BITS)) - 1
 
 
 def byte_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +47,7 @@ def word_contexts(words: pa.Array, text: np.ndarray, n: int) -> tuple[np.ndarray
     joined[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:bounds[-1]]
     context = np.zeros(len(joined), np.int64)
     for back in range(1, DEPTH + 1):
-        context[back:] |= joined[:-back].astype(np.int64) << 8 * (back - 1)
+        context[back:] |= joined[:-back].astype(np.int64) << 8 * (back - 1) & mask(back)
     first = ends + 1 - sizes
     for place in range(DEPTH):
         at = first[np.diff(first, append=len(joined)) > place] + place
