@@ -8,12 +8,12 @@ chunk is enumerated by leaving out each of its positions in turn, so a document
 and every pair within that distance shares one. At the threshold of 0.75 a pair shares no
 key once in 45,000 cases.
 
-Pairs are never listed within a group of copies. Documents that share a key are compared
-with one centre of that key, on their full shingle sets, and what links up becomes one
-component. This is repeated with other centres as long as it links many. Where a key still
-holds several components, their documents are joined on it under a second signature, whose
-distance is never above that of the shingle sets. It rules out nearly all pairs below the
-threshold within the join, and no others.
+Pairs are never listed within a group of copies. Every key has one document as its centre. A
+document is compared with the nearest centre of its keys, on their full shingle sets, and what
+links up becomes one component. This is repeated with other centres as long as it links many.
+Where a key still holds several components, their documents are joined on it. A second
+signature, whose distance is never above that of the shingle sets, finds the nearest centre and
+rules out nearly all pairs below the threshold, and no others.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import saved
@@ -31,7 +31,7 @@ from fundlake.llm.words import LOWER, mix, text_bytes, windows, word_hashes
 
 SHINGLE = 5
 CHUNKS, CHUNK, BITS = 8, 4, 16
-# Rounds compare each document with a single centre, until one links less than this share of its pairs.
+# Rounds compare each document with a single centre, until one links less than this share of the documents in it.
 WORTHWHILE = 0.01
 
 # Bits of the second signature. It tells little about sets of over twice as many shingles, whose pairs are all compared in full.
@@ -162,7 +162,20 @@ def _open_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(other, "_key").filter(
         (F.col("_component") != F.col("_component_b"))
         & (4 * F.least("_n", "_n_b") >= 3 * F.greatest("_n", "_n_b"))
-    ).select(F.least("_node", "b").alias("a"), F.greatest("_node", "b").alias("b"), F.col("_node").alias("_of"))
+    ).select(F.col("_node").alias("a"), "b", (F.col("_n") + F.col("_n_b")).alias("_total")).distinct()
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """In how many bits two second signatures differ."""
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(PARITY_BITS // 64))
+
+
+def _nearest(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``a``, the pair with the nearest ``b`` if it may reach the threshold."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("_node").alias(side), F.col("_parity").alias(f"_{side}")), side)
+    near = pairs.select("a", "b", "_total", _differing_bits("_a", "_b").alias("_d")).filter("7 * _d <= _total")
+    return near.groupBy("a").agg(F.min_by("b", F.struct("_d", "b")).alias("b"))
 
 
 def _parted(entries: DataFrame) -> DataFrame:
@@ -177,15 +190,17 @@ def _close_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     Sets of ``m`` and ``n`` shingles reach the threshold if at most ``(m + n) / 7`` are in only one of them.
     """
     blocks = F.floor(F.col("_crowd") / BLOCK).cast("int")
-    rows = saved(entries.select("_key", "_node", "_n", "_component").join(_parted(entries), "_key").join(
-        sets.select("_node", "_parity"), "_node").withColumn("_blocks", blocks), "open-entries")
-    left = rows.select("_key", F.pmod(F.hash("_node"), F.col("_blocks") + 1).alias("_block"), "_node", "_n", "_component", "_parity")
-    right = rows.select("_key", F.explode(F.sequence(F.lit(0), "_blocks")).alias("_block"), *[
-        F.col(c).alias(f"{c}_b") for c in ("_node", "_n", "_component", "_parity")])
-    distance = sum(F.bit_count(F.col("_parity")[k].bitwiseXOR(F.col("_parity_b")[k])) for k in range(PARITY_BITS // 64))
+    parted = saved(entries.select("_key", "_node", "_n", "_component").join(_parted(entries), "_key"), "open-entries")
+    keys = parted.groupBy("_node").agg(F.collect_list("_key").alias("_keys"))  # at most one for each key of a signature
+    rows = saved(parted.join(keys.join(sets.select("_node", "_parity"), "_node"), "_node").withColumn("_blocks", blocks), "open-rows")
+    columns = ["_node", "_n", "_component", "_parity", "_keys"]
+    left = rows.select("_key", F.pmod(F.hash("_node"), F.col("_blocks") + 1).alias("_block"), *columns)
+    right = rows.select("_key", F.explode(F.sequence(F.lit(0), "_blocks")).alias("_block"), *[F.col(c).alias(f"{c}_b") for c in columns])
     return left.join(right, ["_key", "_block"]).filter(
-        (F.col("_node") < F.col("_node_b")) & (F.col("_component") != F.col("_component_b")) & (7 * distance <= F.col("_n") + F.col("_n_b"))
-    ).select(F.col("_node").alias("a"), F.col("_node_b").alias("b")).distinct()
+        (F.col("_node") < F.col("_node_b")) & (F.col("_component") != F.col("_component_b"))
+        & (7 * _differing_bits("_parity", "_parity_b") <= F.col("_n") + F.col("_n_b"))
+        & (F.col("_key") == F.array_min(F.array_intersect("_keys", "_keys_b")))  # each pair under one of its keys
+    ).select(F.col("_node").alias("a"), F.col("_node_b").alias("b"))
 
 
 def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
@@ -197,12 +212,9 @@ def _links(entries: DataFrame, sets: DataFrame) -> DataFrame:
             entries = saved(entries.join(_parted(entries), "_key", "left_semi"), "entries")
         centres = saved(entries.groupBy("_key").agg(
             F.max_by(F.struct("_node", "_n", "_component"), F.struct("_company", "_node") if turn == 0 else F.xxhash64("_node", F.lit(turn))).alias("_c")).select("_key", "_c.*"), "centres")
-        pairs = _open_pairs(entries, centres).groupBy("_of", "a", "b").count()
-        pairs = pairs.groupBy("_of").agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("_p"))
-        pairs = saved(pairs.select("_p.*").distinct(), "pairs")
-        found = _confirmed(pairs, sets)
+        found = _confirmed(saved(_nearest(_open_pairs(entries, centres), sets), "pairs"), sets)
         links = found if links is None else links.union(found)
-        worthwhile = found.count() > WORTHWHILE * pairs.count()
+        worthwhile = found.count() > WORTHWHILE * entries.select("_node").distinct().count()
         turn += 1
     return links.union(_confirmed(saved(_close_pairs(_labelled(entries, links), sets), "pairs"), sets))
 
