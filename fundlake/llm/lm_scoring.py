@@ -1,6 +1,6 @@
 """Language-model scores of texts: context-tree weighting, with a word-count model beside it.
 
-One context tree over bytes is built from all training documents; seven bytes of context tell
+One context tree over bytes is built from all training documents; six bytes of context tell
 languages apart. The tree grows with the documents, so no task holds it whole: the nodes under the same last bytes are built
 together, and every distinct byte with its context (a gram) is scored there once and joined to
 the texts. The most frequent words and grams are looked up in the tasks instead, which
@@ -35,7 +35,7 @@ FREQUENT = 1 << 16
 FREQUENT_GRAMS = 1 << 21
 
 # A task hands on its counts of grams whenever it holds about this many.
-HELD_GRAMS = 1 << 19
+HELD_GRAMS = 1 << 21
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
