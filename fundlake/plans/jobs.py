@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import history as H
@@ -75,6 +75,11 @@ def changed_schemes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return history.join(changes.select("scheme_code").distinct(), "scheme_code", "left_semi")
 
 
+def archived_report(spark: SparkSession, out: str, run_date: dt.date) -> DataFrame:
+    """The report that a daily run for ``run_date`` wrote under ``out``."""
+    return read_archive(spark, f"{out}/report/archive").where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+
+
 @dataclass
 class DailyUpdate:
     master: DataFrame
@@ -120,8 +125,7 @@ def daily_update(master_raw: DataFrame, lines: DataFrame, nav_history: DataFrame
         for kept in (feed, *tracked):
             kept.unpersist()
     if wrote:
-        report = read_archive(spark, f"{out}/report/archive").where(
-            F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+        report = archived_report(spark, out, run_date)
     else:
         report = spark.createDataFrame([], returns_report(filled, clean).schema)
     return DailyUpdate(filled, history, routes, missing, report)
@@ -143,8 +147,8 @@ def update_history_table(table: HistoryTable, master_raw: DataFrame, lines: Data
     routes = write_table(routes, f"{out}/routes")
     table.merge(H.day_changes(routes, quotes, landed_records(payloads), payloads))
     report = returns_report(filled, table.read())
-    write_report(report, f"{out}/report/latest", f"{out}/report/archive", run_date)
-    return report
+    wrote = write_report(report, f"{out}/report/latest", f"{out}/report/archive", run_date)
+    return archived_report(feed.sparkSession, out, run_date) if wrote else report
 
 
 @dataclass

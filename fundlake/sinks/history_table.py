@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.common import latest_by
-from fundlake.operators.history import KEY, MAX_GAP_DAYS, appendable_quotes, overlay, series_bounds, updated_bounds
+from fundlake.operators.history import KEY, MAX_GAP_DAYS, appendable_quotes, series_bounds, updated_bounds
 from fundlake.session import newest_version
 from fundlake.sinks import write_table
 
@@ -82,7 +82,8 @@ class HistoryTable:
     def read(self) -> DataFrame:
         """The stored history: the base with all later changes laid over it.
 
-        Rows stay in their buckets, so that an aggregate by scheme needs no exchange of the history.
+        Rows stay in their buckets, so that an aggregate by scheme needs no exchange of the history. Changes are laid over it by
+        an aggregate, since a join by scheme and date would move both sides once the changes are too many to broadcast.
         """
         folder, since, buckets = self._base()
         base, version = self.spark.table(self._table(folder, buckets)), self.version
@@ -90,7 +91,9 @@ class HistoryTable:
             return base
         changes = self.spark.read.schema(CHANGE).parquet(f"{self.path}/changes").where(
             (F.col("version") > since) & (F.col("version") <= version))
-        return overlay(base, latest_by(changes.repartition(buckets, "scheme_code"), KEY, F.col("version"), ["nav"]))
+        newest = latest_by(changes.repartition(buckets, "scheme_code"), KEY, F.col("version"), ["nav", "version"])
+        # In this order, and grouped before, the union keeps the buckets of a base whose codes a later step filters.
+        return latest_by(newest.unionByName(base.withColumn("version", F.lit(since))), KEY, F.col("version"), ["nav"])
 
     def _commit(self, changes: DataFrame) -> DataFrame:
         version = self.version + 1
@@ -108,12 +111,20 @@ class HistoryTable:
     def merge(self, rows: DataFrame) -> DataFrame:
         """Put ``rows``, one per scheme and date, over the stored prices; returns those that changed something.
 
-        The rows are written first: their size then tells Spark whether to broadcast them to the buckets.
+        The rows are written first, since they may be costly to find and the comparison reads them again if it is retried.
         """
         incoming = write_table(rows.select(*KEY, "nav"), f"{self.path}/incoming/{_name(self.version + 1)}")
-        stored = self.read().join(incoming.select(*KEY), KEY, "left_semi").select(*KEY, F.col("nav").alias("_old"), F.lit(True).alias("_known"))
-        changed = incoming.join(stored, KEY, "left").where(F.col("_known").isNull() | (F.col("nav") != F.col("_old")))
-        return self._commit(changed.select(*KEY, "nav", F.col("_known").isNull().alias("is_new")))
+        return self._commit(self._changed(incoming))
+
+    def _changed(self, incoming: DataFrame) -> DataFrame:
+        """The ``incoming`` rows that differ from the stored ones, compared within the buckets."""
+        none, buckets = F.lit(None).cast("double"), self._base()[2]
+        new = incoming.repartition(buckets, "scheme_code").groupBy(*KEY).agg(F.max("nav").alias("nav"))
+        both = new.select("*", none.alias("_old"), F.lit(True).alias("_new")).unionByName(
+            self.read().select(*KEY, none.alias("nav"), F.col("nav").alias("_old"), F.lit(False).alias("_new")))
+        pairs = both.groupBy(*KEY).agg(F.max("nav").alias("nav"), F.max("_old").alias("_old"), F.max("_new").alias("_new"),
+                                       F.min("_new").alias("is_new"))
+        return pairs.where(F.col("_new") & (F.col("is_new") | (F.col("nav") != F.col("_old")))).select(*KEY, "nav", "is_new")
 
     def compact(self) -> HistoryTable:
         """Write base and changes together as a new base; what is read stays the same."""

@@ -73,6 +73,21 @@ def test_the_report_reads_the_history_without_an_exchange(spark, tables, table):
     assert not exchanges(table.compact().read())
 
 
+def test_many_changes_leave_the_stored_rows_in_their_buckets(spark, table):
+    rows = spark.createDataFrame([("1", D(2026, 1, 1), 5.0), ("3", D(2026, 1, 1), 5.0)], "scheme_code string, nav_date date, nav double")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        assert _rows(table.merge(rows)) == _rows(rows)
+        for df in (table.read(), table._changed(rows)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+            assert moved and not [line for line in moved if "nav_date" in line.split("), ")[0]], plan
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_a_kept_history_equals_merging_everything(spark, tables):
     clean = J.clean_history(read_table(spark, tables, "nav_history"))
     quotes = latest_quotes(feed_scan(snapshot(read_table(spark, tables, "nav_feed_lines"), ep.RUN_DATE)))
