@@ -51,6 +51,11 @@ def test_dedup_is_a_hash_aggregate(spark, tables):
     assert "SortAggregate" not in plan and plan.count("HashAggregate") >= 2
 
 
+def test_dedup_moves_rows_before_it_combines_them(spark, tables):
+    plan = plan_text(ep.history_dedup(spark, tables))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning"), plan
+
+
 def test_snapshot_filter_reaches_the_scan(spark, tables):
     plan = plan_text(ep.latest_quotes(spark, tables))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(feed_date", plan), plan
