@@ -30,12 +30,12 @@ def write_history(history: DataFrame, path: str, csv_path: str | None = None) ->
 
     Parquet output is range-partitioned on ``(scheme_code, nav_date)``, so even
     a very long series spreads over several files while the files stay in key
-    order. ``csv_path`` also exports one ``Date,NAV`` CSV per scheme.
+    order. ``csv_path`` also exports one ``Date,NAV`` CSV per scheme, from the written files.
     """
     cols = history.select("scheme_code", "nav_date", "nav")
     cols.orderBy("scheme_code", "nav_date").write.mode("overwrite").parquet(path)
     if csv_path:
-        export_history_csv(cols, csv_path)
+        export_history_csv(history.sparkSession.read.parquet(path), csv_path)
 
 
 def export_history_csv(history: DataFrame, path: str) -> None:

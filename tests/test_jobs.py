@@ -6,10 +6,12 @@ exact round trip, a stated accuracy bound, or held-out accuracy.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
+from fundlake import sinks
 from fundlake.operators import analytics as A
 from fundlake.operators import history as H
 from fundlake.operators import publish as P
@@ -83,6 +85,13 @@ def test_history_sink_round_trip(spark, tables):
     assert back.where(F.col("pos") == 1).count() == clean.select("scheme_code").distinct().count()
 
 
+def test_the_csv_export_reads_the_written_history(spark, monkeypatch):
+    read, out = [], work_dir(spark, "history-export")
+    monkeypatch.setattr(sinks, "export_history_csv", lambda history, path: read.extend(history.inputFiles()))
+    sinks.write_history(spark.createDataFrame([("1", dt.date(2026, 1, 1), 5.0)], "scheme_code string, nav_date date, nav double"), f"{out}/history", f"{out}/csv")
+    assert read and all("/history/" in file for file in read)
+
+
 def test_report_sink_replaces_only_its_partition(spark, tables):
     runs = read_table(spark, tables, "returns_report_runs")
     archive = ep.report_sink(spark, tables)
