@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from fundlake.llm.near_dedup import near_duplicates, parity
 from fundlake.llm.quality_rules import quality_verdicts
@@ -34,6 +34,29 @@ def test_forgotten_pieces_are_encoded_again(monkeypatch):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_pieces_are_encoded_together():
+    encoder, text = TextEncoder(TOKENIZER), " ".join(f"w{k}\u00a0 x{k}  y{k}" for k in range(500))
+    library, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(given) < 5
+
+
+def test_tokenizers_that_change_the_text(tmp_path):
+    library = Tokenizer.from_file(TOKENIZER)
+    library.normalizer = normalizers.Replace("oo", "u")
+    library.save(f"{tmp_path}/tokenizer.json")
+    text = "look at the good book, or not"
+    found = TextEncoder(f"{tmp_path}/tokenizer.json").encode([text, "", text[4:]])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in (text, "", text[4:])]
+
+
 def test_second_signatures_never_differ_more_than_sets():
     rng = np.random.default_rng(3)
     for size in (0, 1, 50, 5000):
